@@ -58,9 +58,18 @@ def fetch_with_retries(fetch, url, offset, limit, timeout, attempts, delay):
     raise RuntimeError(f"feed page at offset {offset} failed after {attempts} attempts: {last}")
 
 
-def page_size_of(body: str) -> tuple[int | None, int]:
-    """(count, number of results) of a page body."""
-    doc = json.loads(body)
+def page_size_of(body: str, page_size: int | None = None) -> tuple[int | None, int]:
+    """(count, number of results) of a page body.
+
+    A body that does not parse is landed as it is (ingest sets it aside); the reader then assumes
+    a full page, so the next offset is one page on.
+    """
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        if page_size is None:
+            raise
+        return None, page_size
     return doc.get("count"), len(doc.get("results") or [])
 
 
@@ -99,7 +108,7 @@ class PagedFeedReader(DataSourceReader):
         while True:
             status, body = self._fetch(offset)
             yield (self.dataset, self.load_id, offset, datetime.now(timezone.utc), status, body)
-            count, received = page_size_of(body)
+            count, received = page_size_of(body, self.page_size)
             if partition.end is None or received == 0:
                 return
             offset += received
