@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 # Unicode White_Space characters (the same explicit class works in Java regex and in RE2).
 WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
+# The same characters as a plain set, for trimming without a regular expression.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Feed values that mean "no value" once stripped; the match is exact and case-sensitive.
 NULL_MARKERS = ["", "N/A", "Not Available"]
 
@@ -48,8 +54,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove Unicode white space at both ends (``trim`` alone leaves tabs and line breaks)."""
-    return F.regexp_replace(_col(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Remove Unicode white space at both ends (``trim`` of spaces alone leaves tabs and line breaks)."""
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def clean_text(c: Column | str, max_len: int | None = None) -> Column:

@@ -1,7 +1,7 @@
 """Cleaning jobs: raw text feeds to typed rows, identifier checks and display forms.
 
-Each job is a single projection (plus a filter) of native expressions, so Spark runs it in one
-code-generated stage next to the scan, with no shuffle.
+Each job is a few chained projections (plus a filter) of native expressions, which Spark runs in
+one code-generated stage next to the scan, with no shuffle.
 """
 
 from __future__ import annotations
@@ -12,13 +12,31 @@ from pyspark.sql import functions as F
 from facility_analytics.functions import rules as R
 
 
-def _passthrough(raw: DataFrame) -> list:
-    return [c for c in ("load_id", "fetched_at", "_seq") if c in raw.columns]
+def _passthrough(raw: DataFrame, keep_fetched_at: bool) -> list:
+    names = ["load_id", "_seq"] + (["fetched_at"] if keep_fetched_at else [])
+    return [c for c in names if c in raw.columns]
 
 
-def hospital_columns(raw: DataFrame) -> list:
-    """The twelve typed hospital columns computed from a raw hospital feed."""
-    return [
+def _raw_id(keep: bool) -> list:
+    return [F.col("facility_id").alias("raw_facility_id")] if keep else []
+
+
+HOSPITAL_OUT = [
+    "facility_id", "facility_name", "address", "city", "state", "zip_code", "phone", "hospital_type",
+    "emergency_services", "overall_rating", "latitude", "longitude",
+]
+
+
+def hospital_rows(raw: DataFrame, keep_fetched_at: bool = False, keep_raw_id: bool = False) -> DataFrame:
+    """The twelve typed hospital columns of every raw record (ids may be NULL).
+
+    Cleaning runs in stages (text, then parsed values, then typed columns) so each rule is
+    evaluated once per value; Spark keeps the stages apart instead of repeating a costly
+    expression wherever a later rule reads it.
+    """
+    keep = _passthrough(raw, keep_fetched_at)
+    text = raw.select(
+        *keep, *_raw_id(keep_raw_id),
         R.clean_text("facility_id", 10).alias("facility_id"),
         R.clean_text("facility_name", 200).alias("facility_name"),
         R.clean_text("address", 200).alias("address"),
@@ -27,11 +45,23 @@ def hospital_columns(raw: DataFrame) -> list:
         R.clean_text("zip_code", 10).alias("zip_code"),
         R.clean_text(R.fallback("telephone_number", "phone"), 20).alias("phone"),
         R.clean_text("hospital_type", 100).alias("hospital_type"),
-        R.emergency_flag(R.clean_text("emergency_services")).alias("emergency_services"),
-        R.bounded_int(R.clean_text("hospital_overall_rating"), 1, 5).alias("overall_rating"),
-        R.rounded_decimal(R.clean_text("lat"), 9, 6).alias("latitude"),
-        R.rounded_decimal(R.clean_text("lng"), 9, 6).alias("longitude"),
-    ]
+        R.clean_text("emergency_services").alias("_t_flag"),
+        R.clean_text("hospital_overall_rating").alias("_t_rating"),
+        R.clean_text("lat").alias("_t_lat"),
+        R.clean_text("lng").alias("_t_lng"),
+    )
+    parsed = text.select(
+        *keep, *(["raw_facility_id"] if keep_raw_id else []), *HOSPITAL_OUT[:8],
+        R.emergency_flag(F.col("_t_flag")).alias("emergency_services"),
+        R.truncated_int(F.col("_t_rating")).alias("_rating"),
+        R.rounded_decimal(F.col("_t_lat"), 9, 6).alias("latitude"),
+        R.rounded_decimal(F.col("_t_lng"), 9, 6).alias("longitude"),
+    )
+    rating = F.col("_rating")
+    return parsed.select(
+        *keep, *(["raw_facility_id"] if keep_raw_id else []), *HOSPITAL_OUT[:9],
+        F.when(rating.between(1, 5), rating).alias("overall_rating"), "latitude", "longitude",
+    )
 
 
 def clean_hospitals(raw: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
@@ -39,50 +69,70 @@ def clean_hospitals(raw: DataFrame, keep_fetched_at: bool = False) -> DataFrame:
 
     Repeated input rows stay repeated: de-duplication is the load's job (last row per key wins).
     """
-    keep = _passthrough(raw) if keep_fetched_at else [c for c in _passthrough(raw) if c != "fetched_at"]
-    return raw.select(*keep, *hospital_columns(raw)).where(F.col("facility_id").isNotNull())
+    return hospital_rows(raw, keep_fetched_at).where(F.col("facility_id").isNotNull())
 
 
-def measure_columns(raw: DataFrame, count_range: tuple[int, int] | None = None) -> list:
-    """The nine typed measure columns of a raw visit feed.
+MEASURE_OUT = [
+    "facility_id", "measure_id", "measure_name", "score", "number_of_patients", "number_returned",
+    "compared_to_national", "period_start", "period_end",
+]
 
-    ``count_range=(1, 5)`` reproduces the original loader, whose patient counts went through the
-    1-to-5 rating parser; by default any integer count is kept.
-    """
-    if count_range is None:
-        count = R.truncated_int
-    else:
-        low, high = count_range
 
-        def count(text):
-            return R.bounded_int(text, low, high)
+def measure_rows(raw: DataFrame, count_range: tuple[int, int] | None = None, keep_fetched_at: bool = False,
+                 keep_raw_id: bool = False) -> DataFrame:
+    """The nine typed measure columns of every raw record, plus ``score_out_of_range``.
 
-    return [
+    ``count_range=(1, 5)`` reproduces the original loader, whose patient counts went through the
+    1-to-5 rating parser; by default any integer count is kept.  Staged as in :func:`hospital_rows`.
+    """
+    keep = _passthrough(raw, keep_fetched_at)
+    rid = ["raw_facility_id"] if keep_raw_id else []
+    text = raw.select(
+        *keep, *_raw_id(keep_raw_id),
         R.clean_text("facility_id", 10).alias("facility_id"),
         R.clean_text("measure_id", 50).alias("measure_id"),
         R.clean_text("measure_name", 300).alias("measure_name"),
-        R.rounded_decimal(R.clean_text("score"), 8, 2).alias("score"),
-        count(R.clean_text("number_of_patients")).alias("number_of_patients"),
-        count(R.clean_text(R.fallback("number_returned", "number_of_patients_returned"))).alias("number_returned"),
-        R.comparison_class(R.clean_text("compared_to_national")).alias("compared_to_national"),
-        R.parse_date(R.clean_text("start_date")).alias("period_start"),
-        R.parse_date(R.clean_text("end_date")).alias("period_end"),
-    ]
-
+        R.clean_text("score").alias("_t_score"),
+        R.clean_text("number_of_patients").alias("_t_patients"),
+        R.clean_text(R.fallback("number_returned", "number_of_patients_returned")).alias("_t_returned"),
+        R.clean_text("compared_to_national").alias("_t_cmp"),
+        R.clean_text("start_date").alias("_t_start"),
+        R.clean_text("end_date").alias("_t_end"),
+    )
+    parsed = text.select(
+        *keep, *rid, "facility_id", "measure_id", "measure_name",
+        R.finite_double(F.col("_t_score")).alias("_d_score"),
+        R.rounded_decimal(F.col("_t_score"), 8, 2).alias("score"),
+        R.truncated_int(F.col("_t_patients")).alias("_patients"),
+        R.truncated_int(F.col("_t_returned")).alias("_returned"),
+        R.comparison_class(F.col("_t_cmp")).alias("compared_to_national"),
+        R.parse_date(F.col("_t_start")).alias("period_start"),
+        R.parse_date(F.col("_t_end")).alias("period_end"),
+    )
+    if count_range is None:
+        def count(c):
+            return c
+    else:
+        low, high = count_range
 
-def score_out_of_range() -> F.Column:
-    """True when the raw score is a finite number that does not fit decimal(8,2)."""
-    return R.decimal_out_of_range(R.clean_text("score"), 8, 2)
+        def count(c):
+            return F.when(c.between(low, high), c)
+    return parsed.select(
+        *keep, *rid, "facility_id", "measure_id", "measure_name", "score",
+        count(F.col("_patients")).alias("number_of_patients"),
+        count(F.col("_returned")).alias("number_returned"),
+        "compared_to_national", "period_start", "period_end",
+        (F.col("_d_score").isNotNull() & F.col("score").isNull()).alias("score_out_of_range"),
+    )
 
 
 def clean_measures(raw: DataFrame, count_range: tuple[int, int] | None = None,
                    keep_fetched_at: bool = False, flag_score_range: bool = False) -> DataFrame:
     """Typed measure rows; records without a cleaned facility id or measure id are dropped."""
-    keep = _passthrough(raw) if keep_fetched_at else [c for c in _passthrough(raw) if c != "fetched_at"]
-    extra = [score_out_of_range().alias("score_out_of_range")] if flag_score_range else []
-    return raw.select(*keep, *measure_columns(raw, count_range), *extra).where(
+    rows = measure_rows(raw, count_range, keep_fetched_at).where(
         F.col("facility_id").isNotNull() & F.col("measure_id").isNotNull()
     )
+    return rows if flag_score_range else rows.drop("score_out_of_range")
 
 
 def _reasons(*pairs) -> F.Column:

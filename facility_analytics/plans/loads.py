@@ -118,13 +118,14 @@ class LoadRunner:
             if cleaned.where(no_name).limit(1).count() > 0:
                 raise PhaseError(f"load {load_id}: hospital rows without a facility name")
         if not self.strict:
-            self.store.append("quarantine", raw.select(
-                F.lit("facilities").alias("dataset"), "load_id", "_seq", "facility_id",
+            rejected = cleaning.hospital_rows(raw, keep_raw_id=True).select(
+                F.lit("facilities").alias("dataset"), "load_id", "_seq", F.col("raw_facility_id").alias("facility_id"),
                 F.array_compact(F.array(
-                    F.when(cleaning.hospital_columns(raw)[0].isNull(), F.lit("no_id")),
-                    F.when(cleaning.hospital_columns(raw)[1].isNull(), F.lit("no_name")),
+                    F.when(F.col("facility_id").isNull(), F.lit("no_id")),
+                    F.when(F.col("facility_name").isNull(), F.lit("no_name")),
                 )).alias("reasons"),
-            ).where(F.size("reasons") > 0))
+            )
+            self.store.append("quarantine", rejected.where(F.size("reasons") > 0))
         accepted = cleaned.where(~no_name)
         seen = Observation(f"hospitals_{load_id}")
         accepted = accepted.observe(seen, F.count(F.lit(1)).alias("rows"))

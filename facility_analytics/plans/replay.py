@@ -191,28 +191,22 @@ def orphan_measures(visit_feed: DataFrame, facility_feed: DataFrame) -> DataFram
 
 def quarantine_report(visit_feed: DataFrame, facility_feed: DataFrame) -> DataFrame:
     """Every feed row the loads reject, with each broken rule once, in rule order."""
-    h = facility_feed.select(
-        F.lit("facilities").alias("dataset"), "load_id", "_seq", F.col("facility_id").alias("raw_id"),
-        *cleaning.hospital_columns(facility_feed)[:2],
-    )
+    h = cleaning.hospital_rows(facility_feed, keep_raw_id=True)
     h_out = h.select(
-        "dataset", "load_id", "_seq", F.col("raw_id").alias("facility_id"),
+        F.lit("facilities").alias("dataset"), "load_id", "_seq", F.col("raw_facility_id").alias("facility_id"),
         F.array_compact(F.array(
             F.when(F.col("facility_id").isNull(), F.lit("no_id")),
             F.when(F.col("facility_name").isNull(), F.lit("no_name")),
         )).alias("reasons"),
     )
-    cols = cleaning.measure_columns(visit_feed)
-    v = visit_feed.select(
-        "load_id", "_seq", F.col("facility_id").alias("raw_id"), cols[0], cols[1],
-        cleaning.score_out_of_range().alias("score_out_of_range"),
+    v = cleaning.measure_rows(visit_feed, keep_raw_id=True).select(
+        "load_id", "_seq", "raw_facility_id", "facility_id", "measure_id", "score_out_of_range"
     )
-    firsts = hospital_first_loads(facility_feed)
-    v = joins.join_dimension(v, firsts, "facility_id", "left")
+    v = joins.join_dimension(v, hospital_first_loads(facility_feed), "facility_id", "left")
     both_ids = F.col("facility_id").isNotNull() & F.col("measure_id").isNotNull()
     orphan = both_ids & (F.col("first_load").isNull() | (F.col("first_load") > F.col("load_id")))
     v_out = v.select(
-        F.lit("visits").alias("dataset"), "load_id", "_seq", F.col("raw_id").alias("facility_id"),
+        F.lit("visits").alias("dataset"), "load_id", "_seq", F.col("raw_facility_id").alias("facility_id"),
         F.array_compact(F.array(
             F.when(F.col("facility_id").isNull(), F.lit("no_id")),
             F.when(F.col("measure_id").isNull(), F.lit("no_measure_id")),

@@ -11,9 +11,22 @@ from pyspark.sql.window import Window
 from facility_analytics import schemas
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the cluster has task slots.
+
+    A landed table made of one small file (one row group) is read by a single task, which then
+    runs all of the cleaning alone.  Large landed tables already have many splits and are left as
+    they are, so this costs a shuffle only when the input is small.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its explicit schema (column pruning and filters reach the scan)."""
-    return spark.read.schema(schemas.RAW_TABLES[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spread(spark.read.schema(schemas.RAW_TABLES[name]).parquet(os.path.join(data_dir, f"{name}.parquet")))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
