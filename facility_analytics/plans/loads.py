@@ -87,6 +87,7 @@ class LoadRunner:
         self.keep_history = keep_history
         self.with_measures = with_measures
         self.count_range = count_range
+        self._last_log_id: int | None = None
 
     # audit events -----------------------------------------------------------------------------
 
@@ -101,8 +102,11 @@ class LoadRunner:
         return runlog.fold_run_log(self.events())
 
     def _next_log_id(self) -> int:
-        top = self.events().agg(F.max("log_id")).first()[0]
-        return (top or 0) + 1
+        """The next run number: read from the audit events once, then counted here (one writer)."""
+        if self._last_log_id is None:
+            self._last_log_id = self.events().agg(F.max("log_id")).first()[0] or 0
+        self._last_log_id += 1
+        return self._last_log_id
 
     def completed(self, load_id: int) -> bool:
         last = "measures" if self.with_measures else "hospitals"

@@ -48,29 +48,31 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest_path = _join(self.root, "_manifest")
-        self._appended: set[str] = set()
-        self._known_manifest = False
+        self._versions: list[tuple[str, int, str, datetime]] | None = None
 
-    def _manifest(self) -> DataFrame | None:
-        if not self._known_manifest:
+    def _manifest_rows(self) -> list[tuple[str, int, str, datetime]]:
+        """The manifest, read once (one small row per published version) and then kept current.
+
+        The store has a single writer, so after the first read every publish updates this copy.
+        """
+        if self._versions is None:
             try:
-                m = self.spark.read.schema(MANIFEST).parquet(self.manifest_path)
-                m.limit(1).count()
+                rows = self.spark.read.schema(MANIFEST).parquet(self.manifest_path).collect()
             except AnalysisException:
-                return None
-            self._known_manifest = True
-        return self.spark.read.schema(MANIFEST).parquet(self.manifest_path)
+                rows = []
+            self._versions = [(r["table"], r["version"], r["path"], r["published_at"]) for r in rows]
+        return self._versions
 
     def latest_version(self, table: str, before: int | None = None) -> tuple[int, str] | None:
         """(version, path) of the newest published version, optionally older than ``before``."""
-        m = self._manifest()
-        if m is None:
+        found = [
+            (v, published, path) for t, v, path, published in self._manifest_rows()
+            if t == table and (before is None or v < before)
+        ]
+        if not found:
             return None
-        m = m.where(F.col("table") == table)
-        if before is not None:
-            m = m.where(F.col("version") < before)
-        row = m.orderBy(F.col("version").desc(), F.col("published_at").desc()).select("version", "path").first()
-        return (row[0], row[1]) if row else None
+        v, _, path = max(found, key=lambda x: (x[0], x[1]))
+        return v, path
 
     def read(self, table: str, schema: StructType, before: int | None = None) -> DataFrame:
         """The newest published version of ``table`` (older than ``before``), or an empty table."""
@@ -100,20 +102,19 @@ class TableStore:
         return path
 
     def _publish(self, table: str, version: int, path: str) -> None:
-        row = [(table, int(version), path, datetime.now(timezone.utc))]
-        self.spark.createDataFrame(row, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
-        self._known_manifest = True
+        rows = self._manifest_rows()
+        row = (table, int(version), path, datetime.now(timezone.utc))
+        self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        rows.append(row)
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (audit events, quarantine)."""
         df.write.mode("append").parquet(_join(self.root, table))
-        if table not in self._appended and self.latest_version(f"_appended/{table}") is None:
+        if self.latest_version(f"_appended/{table}") is None:
             self._publish(f"_appended/{table}", 0, _join(self.root, table))
-        self._appended.add(table)
 
     def read_appended(self, table: str, schema: StructType) -> DataFrame:
         """All rows appended to ``table`` so far (an empty table before the first append)."""
-        if table not in self._appended and self.latest_version(f"_appended/{table}") is None:
+        if self.latest_version(f"_appended/{table}") is None:
             return self.spark.createDataFrame([], schema)
-        self._appended.add(table)
         return self.spark.read.schema(schema).parquet(_join(self.root, table))

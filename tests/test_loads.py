@@ -151,3 +151,21 @@ def test_quarantine_and_orphans(spark):
     assert q[("visits", 22)] == ["orphan"]
     orphans = {r["_seq"] for r in replay.orphan_measures(vis, fac).collect()}
     assert orphans == {7, 22}
+
+
+def test_landed_pages_load_equals_replay_with_pages_last(spark):
+    from conftest import sf_dir
+    from facility_analytics.plans import jobs
+    from facility_analytics.sources import feeds as feed_io
+    from pyspark.sql import functions as F
+
+    d = sf_dir("sf0.001")
+    got = jobs.load_landed_pages_job(spark, d)
+    fac, vis = jobs.facility_feed(spark, d), jobs.visit_feed(spark, d)
+    page_h, page_v = feed_io.pages_as_feeds(jobs.read_raw(spark, d, "feed_pages"))
+    top = max(fac.agg(F.max("_seq")).first()[0], vis.agg(F.max("_seq")).first()[0]) + 1
+    # Page rows arrive after every feed row; shifting their order keeps it within the load.
+    all_h = fac.unionByName(page_h.withColumn("_seq", F.col("_seq") + top))
+    all_v = vis.unionByName(page_v.withColumn("_seq", F.col("_seq") + top))
+    want = replay.current_measures(all_v, all_h)
+    assert same_rows(rows_of_spark(got), rows_of_spark(want))
