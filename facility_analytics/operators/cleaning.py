@@ -82,7 +82,7 @@ def measure_rows(raw: DataFrame, count_range: tuple[int, int] | None = None, kee
                  keep_raw_id: bool = False) -> DataFrame:
     """The nine typed measure columns of every raw record, plus ``score_out_of_range``.
 
-    ``count_range=(1, 5)`` reproduces the original loader, whose patient counts went through the
+    ``count_range=(1, 5)`` reproduces the legacy loader, whose patient counts went through the
     1-to-5 rating parser; by default any integer count is kept.  Staged as in :func:`hospital_rows`.
     """
     keep = _passthrough(raw, keep_fetched_at)

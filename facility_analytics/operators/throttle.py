@@ -78,16 +78,19 @@ def _judge(max_requests: int, window_micros: int):
 
 def throttle(requests: DataFrame, window_seconds: int = 60, max_requests: int = 60,
              bucket_micros: int = HOUR_MICROS) -> DataFrame:
-    """Each request with its client key and whether the limiter admits it."""
+    """Each request with its client key and whether the limiter admits it.
+
+    The segmented rows, with their segment sizes from a window keyed by (client, segment), are
+    checkpointed once; both the short and the long segments are read from there.  The long ones
+    keep that partitioning, so ordering them for the pandas loop needs no further shuffle.
+    """
     window_micros = int(window_seconds * 1_000_000)
     seg = _segments(requests, window_micros, bucket_micros)
-    sizes = seg.groupBy("client", "segment").agg(F.count(F.lit(1)).alias("_n"))
-    seg = seg.join(sizes, ["client", "segment"])
-    short = seg.where(F.col("_n") <= max_requests).select("request_id", "client", F.lit(True).alias("admitted"))
+    sized = seg.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("client", "segment"))).checkpoint(eager=True)
+    short = sized.where(F.col("_n") <= max_requests).select("request_id", "client", F.lit(True).alias("admitted"))
     long_rows = (
-        seg.where(F.col("_n") > max_requests)
+        sized.where(F.col("_n") > max_requests)
         .select("request_id", "client", "segment", "t")
-        .repartition("client", "segment")
         .sortWithinPartitions("client", "segment", "t", "request_id")
     )
     judged = long_rows.mapInPandas(_judge(max_requests, window_micros), THROTTLE_RESULT)

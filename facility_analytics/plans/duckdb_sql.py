@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the queries whose result SQL can state, over the landed tables.
+"""DuckDB SQL for the queries whose result SQL can state, over the landed tables.
 
 The shared prefix rebuilds the cleaned feeds and the current tables with the same rules as the
 Spark jobs, written independently in SQL; the tests run both and compare.  Tables are read as

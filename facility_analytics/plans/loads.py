@@ -134,10 +134,11 @@ class LoadRunner:
         seen = Observation(f"hospitals_{load_id}")
         accepted = accepted.observe(seen, F.count(F.lit(1)).alias("rows"))
         winners = latest_per_key(accepted, ["facility_id"], schemas.HOSPITAL_ATTRS)
+        if self.keep_history or self.hospital_mode == "changed":
+            winners = winners.checkpoint(eager=True)
         target = self.store.read("hospitals", schemas.HOSPITALS, before=load_id)
         stamp = ntz_literal(as_of)
         if self.hospital_mode == "changed":
-            winners = winners.checkpoint(eager=True)
             table, labelled = upsert_changed(target, winners, WATCHED, stamp)
             counts = labelled.groupBy("action").agg(F.count(F.lit(1)).alias("rows"))
             actions = self.spark.createDataFrame([(a,) for a in ("inserted", "updated", "unchanged")], "action string")
@@ -159,8 +160,14 @@ class LoadRunner:
     def _measure_phase(self, load_id: int, as_of: datetime, raw: DataFrame) -> int:
         cleaned = cleaning.clean_measures(raw, count_range=self.count_range, flag_score_range=True)
         known = self.store.read("hospitals", schemas.HOSPITALS).select("facility_id", F.lit(True).alias("_known"))
-        rows = joins.join_dimension(cleaned, known, "facility_id", "left")
-        orphan = F.col("_known").isNull()
+        # Cleaned and judged once, then stored: orphans, quarantine and accepted rows all read it.
+        rows = (
+            joins.join_dimension(cleaned, known, "facility_id", "left")
+            .withColumn("_orphan", F.col("_known").isNull())
+            .drop("_known")
+            .checkpoint(eager=True)
+        )
+        orphan = F.col("_orphan")
         out_of_range = ~orphan & F.col("score_out_of_range")
         if self.strict and rows.where(out_of_range).limit(1).count() > 0:
             raise PhaseError(f"load {load_id}: measure scores outside decimal(8,2)")

@@ -150,7 +150,7 @@ def current_measures(visit_feed: DataFrame, facility_feed: DataFrame, count_rang
 
 
 def legacy_measures(visit_feed: DataFrame, facility_feed: DataFrame) -> DataFrame:
-    """The measures table as the original merge leaves it: a missing period end never matches.
+    """The measures table as the legacy merge leaves it: a missing period end never matches.
 
     Keyed rows behave as in :func:`current_measures`.  Every accepted row without a period end is
     inserted as a new row in its load, copies included.  Ids follow load order, then ``_seq``

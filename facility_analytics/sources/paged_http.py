@@ -1,6 +1,6 @@
 """Reading a public feed page by page (limit/offset) as a Spark data source.
 
-The driver fetches the first page to learn the record ``count`` and cuts the offsets into ranges;
+Spark's driver fetches the first page to learn the record ``count`` and cuts the offsets into ranges;
 each range is one input partition, fetched by an executor.  Within a range the reader advances by
 the rows actually received, so a short page does not skip records, and stops at the end of its
 range or at an empty page.  A page without ``count`` means a single page.  Every fetch is tried

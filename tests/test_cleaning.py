@@ -144,3 +144,20 @@ def test_contact_display_forms(spark):
     assert got["1"]["phone"] == "(555) 123-4567"
     assert got["2"]["facility_name"] == "École  Du Nord" and got["2"]["phone"] == "(555) 123-4567"
     assert got["3"]["facility_name"] is None and got["3"]["phone"] == "12345"
+
+
+def test_check_constraints_reports_each_broken_rule(spark):
+    from facility_analytics.operators import constraints
+
+    h = spark.createDataFrame(
+        [("1", "a", "Y", 3), ("1", None, "X", 9), ("2", "b", None, None)],
+        "facility_id string, facility_name string, emergency_services string, overall_rating int",
+    )
+    got = {(r["facility_id"], r["facility_name"]): r["broken"]
+           for r in constraints.check_constraints(h, constraints.HOSPITAL_CHECKS, key=["facility_id"]).collect()}
+    assert got[("1", "a")] == ["primary_key"]
+    assert got[("1", None)] == ["facility_name_not_null", "emergency_services_y_n", "overall_rating_1_to_5", "primary_key"]
+    assert ("2", "b") not in got
+    m = spark.createDataFrame([("1", "M"), ("9", "M"), (None, "M")], "facility_id string, measure_id string")
+    fk = {r["facility_id"]: r["broken"] for r in constraints.check_constraints(m, [], references=(h, ["facility_id"])).collect()}
+    assert fk == {"9": ["foreign_key"]}

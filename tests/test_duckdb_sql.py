@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows (and columns) as DuckDB does."""
+"""Every job that has DuckDB SQL returns the same rows (and columns) as DuckDB does."""
 
 from __future__ import annotations
 
@@ -6,14 +6,14 @@ import pytest
 
 from conftest import duck, rows_of_duck, rows_of_spark, same_rows, sf_dir
 from facility_analytics.plans import jobs
-from facility_analytics.plans.reference_sql import ORACLES
+from facility_analytics.plans.duckdb_sql import ORACLES
 
 NAMES = sorted(n for n in ORACLES if hasattr(jobs, f"{n}_job"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     d = sf_dir(folder)
     df = getattr(jobs, f"{name}_job")(spark, d)
     con = duck(d)
