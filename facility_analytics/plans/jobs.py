@@ -395,3 +395,17 @@ def telemetry_rollup_job(spark, data_dir, bucket_seconds=300):
 
 def threshold_alerts_job(spark, data_dir, bucket_seconds=300):
     return telemetry.threshold_alerts(telemetry_rollup_job(spark, data_dir, bucket_seconds))
+
+
+def constraint_report_job(spark, data_dir):
+    """Rows of the current hospitals and measures tables that break a table rule, with the rules."""
+    from facility_analytics.operators import constraints
+
+    h, m = hospitals(spark, data_dir), measures(spark, data_dir)
+    bad_h = constraints.check_constraints(h, constraints.HOSPITAL_CHECKS, key=["facility_id"]).select(
+        F.lit("hospitals").alias("table"), F.col("facility_id").alias("row_key"), "broken"
+    )
+    bad_m = constraints.check_constraints(
+        m, constraints.MEASURE_CHECKS, key=["metric_id"], references=(h, ["facility_id"])
+    ).select(F.lit("measures").alias("table"), F.col("metric_id").cast("string").alias("row_key"), "broken")
+    return bad_h.unionByName(bad_m)
