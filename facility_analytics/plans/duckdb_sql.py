@@ -425,6 +425,46 @@ UNION ALL
 SELECT resource, bucket_start, 'deadlocks', 1, deadlock, 0.0 FROM r WHERE deadlock > 0
 """
 
+
+QUARANTINE_REPORT_SQL = TABLES_PREFIX + f"""
+, raw_h AS (
+  SELECT f.load_id, f._seq, f.facility_id AS raw_id, {_t('f.facility_id', 10)} AS fid, {_t('f.facility_name', 200)} AS fname
+  FROM facility_feed f
+),
+raw_v AS (
+  SELECT v.load_id, v._seq, v.facility_id AS raw_id, {_t('v.facility_id', 10)} AS fid, {_t('v.measure_id', 50)} AS mid,
+    ({_dbl(_t('v.score'))} IS NOT NULL AND {_dec(_t('v.score'), 8, 2)} IS NULL) AS out_of_range
+  FROM visit_feed v
+)
+SELECT * FROM (
+  SELECT 'facilities' AS dataset, load_id, _seq, raw_id AS facility_id,
+    list_filter([CASE WHEN fid IS NULL THEN 'no_id' END, CASE WHEN fname IS NULL THEN 'no_name' END], lambda x: x IS NOT NULL) AS reasons
+  FROM raw_h
+  UNION ALL
+  SELECT 'visits', r.load_id, r._seq, r.raw_id,
+    list_filter([
+      CASE WHEN r.fid IS NULL THEN 'no_id' END,
+      CASE WHEN r.mid IS NULL THEN 'no_measure_id' END,
+      CASE WHEN r.fid IS NOT NULL AND r.mid IS NOT NULL AND (fl.first_load IS NULL OR fl.first_load > r.load_id) THEN 'orphan' END,
+      CASE WHEN r.out_of_range THEN 'score_range' END
+    ], lambda x: x IS NOT NULL)
+  FROM raw_v r LEFT JOIN first_load fl ON r.fid = fl.facility_id
+) WHERE len(reasons) > 0
+"""
+
+VALIDATE_MEASURE_IDENTIFIERS_SQL = f"""
+SELECT load_id, _seq,
+  CASE WHEN regexp_full_match({_strip('facility_id')}, '[A-Z0-9]{{6,10}}') THEN {_strip('facility_id')} END AS facility_id,
+  CASE WHEN regexp_full_match({_strip('measure_id')}, '[A-Za-z0-9_]{{1,50}}') THEN {_strip('measure_id')} END AS measure_id,
+  list_filter([
+    CASE WHEN facility_id IS NULL THEN 'no_facility_id' END,
+    CASE WHEN facility_id IS NOT NULL AND NOT coalesce(regexp_full_match({_strip('facility_id')}, '[A-Z0-9]{{6,10}}'), false) THEN 'bad_facility_id' END,
+    CASE WHEN measure_id IS NULL THEN 'no_measure_id' END,
+    CASE WHEN measure_id IS NOT NULL AND NOT coalesce(regexp_full_match({_strip('measure_id')}, '[A-Za-z0-9_]{{1,50}}'), false) THEN 'bad_measure_id' END
+  ], lambda x: x IS NOT NULL) AS reasons
+FROM visit_feed
+"""
+
 ORACLES: dict[str, str] = {
     "state_summary": STATE_SUMMARY_SQL,
     "national_kpis": NATIONAL_KPIS_SQL,
@@ -470,6 +510,8 @@ ORACLES: dict[str, str] = {
     "state_drilldown": STATE_DRILLDOWN_SQL,
     "hospital_detail": HOSPITAL_DETAIL_SQL,
     "validate_hospital_identifiers": VALIDATE_HOSPITAL_IDENTIFIERS_SQL,
+    "validate_measure_identifiers": VALIDATE_MEASURE_IDENTIFIERS_SQL,
+    "quarantine_report": QUARANTINE_REPORT_SQL,
     "telemetry_rollup": TELEMETRY_ROLLUP_SQL,
     "threshold_alerts": THRESHOLD_ALERTS_SQL,
 }
