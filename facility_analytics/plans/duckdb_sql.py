@@ -465,6 +465,22 @@ SELECT load_id, _seq,
 FROM visit_feed
 """
 
+
+LOAD_MEASURES_LEGACY_KEYS_SQL = TABLES_PREFIX + """
+, legacy AS (
+  SELECT facility_id, as_of, measure_id, measure_name, score, number_of_patients, number_returned,
+         compared_to_national, period_start, period_end, first_seq AS ord
+  FROM keyed WHERE period_end IS NOT NULL
+  UNION ALL
+  SELECT facility_id, as_of, measure_id, measure_name, score, number_of_patients, number_returned,
+         compared_to_national, period_start, period_end, _seq AS ord
+  FROM acc_m WHERE period_end IS NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY ord) AS BIGINT) AS metric_id, facility_id, as_of AS collected_at, measure_id,
+  measure_name, score, number_of_patients, number_returned, compared_to_national, period_start, period_end
+FROM legacy
+"""
+
 ORACLES: dict[str, str] = {
     "state_summary": STATE_SUMMARY_SQL,
     "national_kpis": NATIONAL_KPIS_SQL,
@@ -512,6 +528,7 @@ ORACLES: dict[str, str] = {
     "validate_hospital_identifiers": VALIDATE_HOSPITAL_IDENTIFIERS_SQL,
     "validate_measure_identifiers": VALIDATE_MEASURE_IDENTIFIERS_SQL,
     "quarantine_report": QUARANTINE_REPORT_SQL,
+    "load_measures_legacy_keys": LOAD_MEASURES_LEGACY_KEYS_SQL,
     "telemetry_rollup": TELEMETRY_ROLLUP_SQL,
     "threshold_alerts": THRESHOLD_ALERTS_SQL,
 }
