@@ -28,9 +28,17 @@ def visit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "visit_feed")
 
 
-def hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current hospitals table, one row per facility, as the loads leave it."""
-    return replay.current_hospitals(facility_feed(spark, data_dir))
+def hospitals(spark: SparkSession, data_dir: str, attrs: list[str] | None = None) -> DataFrame:
+    """The current hospitals table, one row per facility, as the loads leave it (optionally fewer columns)."""
+    return replay.current_hospitals(facility_feed(spark, data_dir), attrs)
+
+
+RATING_ATTRS = ["state", "emergency_services", "overall_rating"]
+
+
+def _with_filter_columns(attrs: list[str], filters: dict | None) -> list[str]:
+    """The attributes a query reads plus those its slicers filter on."""
+    return attrs + [c for c in (filters or {}) if c not in attrs and c != "facility_id"]
 
 
 def measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,11 +104,11 @@ def load_measures_legacy_keys_job(spark, data_dir):
 # Summaries ----------------------------------------------------------------------------------------
 
 def state_summary_job(spark, data_dir):
-    return summaries.state_summary(hospitals(spark, data_dir))
+    return summaries.state_summary(hospitals(spark, data_dir, RATING_ATTRS))
 
 
 def national_kpis_job(spark, data_dir):
-    return summaries.national_kpis(hospitals(spark, data_dir))
+    return summaries.national_kpis(hospitals(spark, data_dir, RATING_ATTRS))
 
 
 def measure_count_job(spark, data_dir):
@@ -108,27 +116,27 @@ def measure_count_job(spark, data_dir):
 
 
 def rating_distribution_job(spark, data_dir):
-    return summaries.rating_distribution(hospitals(spark, data_dir))
+    return summaries.rating_distribution(hospitals(spark, data_dir, ["overall_rating"]))
 
 
 def emergency_distribution_job(spark, data_dir):
-    return summaries.emergency_distribution(hospitals(spark, data_dir))
+    return summaries.emergency_distribution(hospitals(spark, data_dir, ["emergency_services"]))
 
 
 def top_states_job(spark, data_dir):
-    return summaries.top_states(hospitals(spark, data_dir))
+    return summaries.top_states(hospitals(spark, data_dir, RATING_ATTRS))
 
 
 def top_states_by_rating_job(spark, data_dir):
-    return summaries.top_states_by_rating(hospitals(spark, data_dir))
+    return summaries.top_states_by_rating(hospitals(spark, data_dir, RATING_ATTRS))
 
 
 def type_distribution_job(spark, data_dir):
-    return summaries.type_distribution(hospitals(spark, data_dir))
+    return summaries.type_distribution(hospitals(spark, data_dir, ["hospital_type"]))
 
 
 def type_distribution_by_state_job(spark, data_dir):
-    return summaries.type_distribution_by_state(hospitals(spark, data_dir))
+    return summaries.type_distribution_by_state(hospitals(spark, data_dir, ["state", "hospital_type"]))
 
 
 def comparison_distribution_job(spark, data_dir):
@@ -143,11 +151,11 @@ def state_measure_averages_job(spark, data_dir, as_of: datetime | None = None, d
 
 
 def completeness_job(spark, data_dir):
-    return summaries.completeness(hospitals(spark, data_dir))
+    return summaries.completeness(hospitals(spark, data_dir, ["city", "overall_rating", "latitude", "phone"]))
 
 
 def weighted_kpis_job(spark, data_dir):
-    return summaries.weighted_kpis(hospitals(spark, data_dir))
+    return summaries.weighted_kpis(hospitals(spark, data_dir, RATING_ATTRS))
 
 
 # Defaults drawn from the data -----------------------------------------------------------------------
@@ -253,11 +261,11 @@ def load_volume_trend_job(spark, data_dir):
 # BI measures ------------------------------------------------------------------------------------------
 
 def overview_measures_job(spark, data_dir, filters=None):
-    return bi.overview_measures(hospitals(spark, data_dir), filters)
+    return bi.overview_measures(hospitals(spark, data_dir, _with_filter_columns(RATING_ATTRS, filters)), filters)
 
 
 def state_context_measures_job(spark, data_dir, filters=None):
-    return bi.state_context_measures(hospitals(spark, data_dir), filters)
+    return bi.state_context_measures(hospitals(spark, data_dir, _with_filter_columns(RATING_ATTRS + ["hospital_type"], filters)), filters)
 
 
 def quality_measures_job(spark, data_dir, filters=None):

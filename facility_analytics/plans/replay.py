@@ -62,11 +62,16 @@ def hospitals_from_state(state: DataFrame) -> DataFrame:
     return state.select(*schemas.HOSPITAL_COLS, F.col("as_of").alias("updated_at"))
 
 
-def current_hospitals(facility_feed: DataFrame) -> DataFrame:
-    """The hospitals table after the last load: one row per facility id."""
+def current_hospitals(facility_feed: DataFrame, attrs: list[str] | None = None) -> DataFrame:
+    """The hospitals table after the last load: one row per facility id.
+
+    ``attrs`` limits the attributes carried (for a summary that needs only a few), so the scan
+    and the shuffle of the last-row aggregate hold only those columns.
+    """
+    attrs = list(attrs) if attrs else schemas.HOSPITAL_ATTRS
     acc = accepted_hospital_rows(facility_feed)
-    winners = latest_per_key(acc, ["facility_id"], schemas.HOSPITAL_ATTRS + ["as_of"])
-    return winners.select(*schemas.HOSPITAL_COLS, F.col("as_of").alias("updated_at"))
+    winners = latest_per_key(acc, ["facility_id"], attrs + ["as_of"])
+    return winners.select("facility_id", *attrs, F.col("as_of").alias("updated_at"))
 
 
 def hospital_first_loads(facility_feed: DataFrame) -> DataFrame:
