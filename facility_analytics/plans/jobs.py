@@ -41,9 +41,9 @@ def _with_filter_columns(attrs: list[str], filters: dict | None) -> list[str]:
     return attrs + [c for c in (filters or {}) if c not in attrs and c != "facility_id"]
 
 
-def measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current measures table, one row per natural key, as the loads leave it."""
-    return replay.current_measures(visit_feed(spark, data_dir), facility_feed(spark, data_dir))
+def measures(spark: SparkSession, data_dir: str, attrs: list[str] | None = None) -> DataFrame:
+    """The current measures table, one row per natural key, as the loads leave it (optionally fewer columns)."""
+    return replay.current_measures(visit_feed(spark, data_dir), facility_feed(spark, data_dir), attrs=attrs)
 
 
 def measures_joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def national_kpis_job(spark, data_dir):
 
 
 def measure_count_job(spark, data_dir):
-    return summaries.measure_count(measures(spark, data_dir))
+    return summaries.measure_count(measures(spark, data_dir, []))
 
 
 def rating_distribution_job(spark, data_dir):
@@ -140,7 +140,7 @@ def type_distribution_by_state_job(spark, data_dir):
 
 
 def comparison_distribution_job(spark, data_dir):
-    return summaries.comparison_distribution(measures(spark, data_dir))
+    return summaries.comparison_distribution(measures(spark, data_dir, ["compared_to_national"]))
 
 
 def state_measure_averages_job(spark, data_dir, as_of: datetime | None = None, days: int = 365):

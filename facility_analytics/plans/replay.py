@@ -98,16 +98,17 @@ def measure_rows_with_status(visit_feed: DataFrame, facility_feed: DataFrame, co
 MEASURE_STATE_ATTRS = schemas.MEASURE_ATTRS + ["as_of", "_seq"]
 
 
-def measure_state(visit_feed: DataFrame, count_range=None) -> DataFrame:
+def measure_state(visit_feed: DataFrame, count_range=None, attrs: list[str] | None = None) -> DataFrame:
     """Score-accepted measure rows reduced to one row per (key, load): the latest row, the first
     arrival and the row count.  Reducing before the orphan join means a hot facility reaches the
     join as a few rows per key and load, not as all of its raw rows.
     """
     rows = cleaned_measure_rows(visit_feed, count_range).where(~F.col("score_out_of_range"))
+    carried = (list(attrs) + ["as_of", "_seq"]) if attrs is not None else MEASURE_STATE_ATTRS
     return latest_per_key(
         rows,
         schemas.MEASURE_KEY + ["load_id"],
-        MEASURE_STATE_ATTRS,
+        carried,
         extra={"first_seq": F.min("_seq"), "rows": F.count(F.lit(1))},
     )
 
@@ -129,29 +130,33 @@ def accepted_state(state: DataFrame, first_loads: DataFrame) -> DataFrame:
     ).drop("first_load")
 
 
-def _accepted_per_key_and_load(visit_feed: DataFrame, facility_feed: DataFrame, count_range=None) -> DataFrame:
-    return accepted_state(measure_state(visit_feed, count_range), hospital_first_loads(facility_feed))
+def _accepted_per_key_and_load(visit_feed: DataFrame, facility_feed: DataFrame, count_range=None,
+                               attrs: list[str] | None = None) -> DataFrame:
+    return accepted_state(measure_state(visit_feed, count_range, attrs), hospital_first_loads(facility_feed))
 
 
-def measures_from_state(accepted: DataFrame) -> DataFrame:
-    """The measures table from accepted (key, load) rows: latest row per key, ids by first arrival."""
+def measures_from_state(accepted: DataFrame, attrs: list[str] | None = None) -> DataFrame:
+    """The measures table from accepted (key, load) rows: latest row per key, ids by first arrival.
+
+    ``attrs`` limits the measure attributes carried (all by default).
+    """
+    attrs = list(attrs) if attrs is not None else schemas.MEASURE_ATTRS
     per_key = latest_per_key(
         accepted,
         schemas.MEASURE_KEY,
-        schemas.MEASURE_ATTRS + ["as_of"],
+        attrs + ["as_of"],
         order="_seq",
         extra={"first_seq": F.min("first_seq")},
     )
     numbered = assign_ids(per_key, "first_seq")
-    return numbered.select(
-        "metric_id", "facility_id", F.col("as_of").alias("collected_at"), "measure_id", "measure_name", "score",
-        "number_of_patients", "number_returned", "compared_to_national", "period_start", "period_end",
-    )
+    out = [c for c in schemas.MEASURE_COLS if c in ("metric_id", "facility_id", "measure_id", "period_end") or c in attrs]
+    return numbered.withColumnRenamed("as_of", "collected_at").select(*out[:2], "collected_at", *out[2:])
 
 
-def current_measures(visit_feed: DataFrame, facility_feed: DataFrame, count_range=None) -> DataFrame:
+def current_measures(visit_feed: DataFrame, facility_feed: DataFrame, count_range=None,
+                     attrs: list[str] | None = None) -> DataFrame:
     """The measures table after the last load: one row per (facility, measure, period end)."""
-    return measures_from_state(_accepted_per_key_and_load(visit_feed, facility_feed, count_range))
+    return measures_from_state(_accepted_per_key_and_load(visit_feed, facility_feed, count_range, attrs), attrs)
 
 
 def legacy_measures(visit_feed: DataFrame, facility_feed: DataFrame) -> DataFrame:
