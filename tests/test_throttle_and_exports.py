@@ -39,6 +39,7 @@ def micros(t):
 
 
 def test_two_per_minute_vector(spark):
+    # Made-up requests from one invented client address.
     base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     reqs = spark.createDataFrame(
         [(i, base + dt.timedelta(seconds=s), base, "10.0.0.1", "GET", "/", "", None) for i, s in enumerate([0, 1, 2, 60, 61])],
