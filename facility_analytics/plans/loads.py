@@ -185,7 +185,9 @@ class LoadRunner:
         ).checkpoint(eager=True)
         target = self.store.read("measures", schemas.MEASURES, before=load_id)
         base = target.agg(F.max("metric_id")).first()[0] or 0
-        fresh = assign_ids(new_keys(target, batch, schemas.MEASURE_KEY), "first_seq", base=base)
+        # Both inputs are stored (the checkpointed batch and the published table), so the new keys
+        # are recomputed for the range sizes instead of being checkpointed again.
+        fresh = assign_ids(new_keys(target, batch, schemas.MEASURE_KEY), "first_seq", base=base, materialize=False)
         stamp = ntz_literal(as_of)
         merged = merge_by_key(
             target, batch, schemas.MEASURE_KEY, schemas.MEASURE_ATTRS, "collected_at", stamp, "metric_id",
