@@ -90,9 +90,10 @@ class PagedFeedReader(DataSourceReader):
         self.timeout = float(options.get("timeout", "30"))
         self.fetcher = options.get("fetcher")
 
-    def _fetch(self, offset):
+    def _fetch(self, offset, limit=None):
         return fetch_with_retries(
-            _load_fetcher(self.fetcher), self.url, offset, self.page_size, self.timeout, self.attempts, self.delay
+            _load_fetcher(self.fetcher), self.url, offset, limit or self.page_size, self.timeout, self.attempts,
+            self.delay,
         )
 
     def partitions(self):
@@ -106,9 +107,11 @@ class PagedFeedReader(DataSourceReader):
     def read(self, partition: OffsetRange):
         offset = partition.start
         while True:
-            status, body = self._fetch(offset)
+            # Never ask past the range's end, so ranges never overlap when the service sends short pages.
+            limit = self.page_size if partition.end is None else min(self.page_size, partition.end - offset)
+            status, body = self._fetch(offset, limit)
             yield (self.dataset, self.load_id, offset, datetime.now(timezone.utc), status, body)
-            count, received = page_size_of(body, self.page_size)
+            count, received = page_size_of(body, limit)
             if partition.end is None or received == 0:
                 return
             offset += received

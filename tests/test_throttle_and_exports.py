@@ -125,3 +125,31 @@ def test_paged_reader_retries_and_stops(spark, tmp_path):
         raise AssertionError("expected a failure")
     except RuntimeError as exc:
         assert "3 attempts" in str(exc)
+
+
+def _records(spark, fetcher, pages_per_partition=1):
+    from facility_analytics.sources.feeds import ingest_feed_pages
+
+    pages = paged_http.read_paged_feed(
+        spark, "memory://feed", "facilities", 9, page_size=1000, delay=0,
+        fetcher=f"tests.fake_feed:{fetcher}", pages_per_partition=pages_per_partition,
+    )
+    return pages, ingest_feed_pages(pages)
+
+
+def test_paged_reader_offsets(spark):
+    pages, recs = _records(spark, "full_pages")
+    assert sorted(r["page_offset"] for r in pages.collect()) == [0, 1000, 2000]
+    got = sorted(r["_seq"] for r in recs.collect())
+    assert got == list(range(2500))
+
+
+def test_paged_reader_short_pages_do_not_skip(spark):
+    pages, recs = _records(spark, "short_pages", pages_per_partition=2)
+    ids = sorted(int(r["facility_id"]) for r in recs.collect())
+    assert ids == list(range(2500))
+
+
+def test_paged_reader_without_count_reads_one_page(spark):
+    pages, recs = _records(spark, "no_count")
+    assert [r["page_offset"] for r in pages.collect()] == [0] and recs.count() == 1000
