@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every task instead of shuffling the fact side.
+# Largest dimension (in rows) shipped to every executor instead of shuffling the fact side: narrow
+# id tables (an id and a number, tens of bytes a row) and wide descriptive ones (several text columns).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_WIDE_ROWS = 300_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -32,7 +34,7 @@ def measures_with_hospital(measures: DataFrame, hospitals: DataFrame) -> DataFra
     dim = hospitals.select(
         "facility_id", "facility_name", "state", "city", "hospital_type", "emergency_services", "overall_rating"
     )
-    return join_dimension(measures, dim, "facility_id", "inner").select(
+    return join_dimension(measures, dim, "facility_id", "inner", max_rows=BROADCAST_MAX_WIDE_ROWS).select(
         "metric_id", "facility_id", "collected_at", "measure_id", "measure_name", "score",
         "number_of_patients", "number_returned", "compared_to_national", "period_start", "period_end",
         "facility_name", "state", "city", "hospital_type", "emergency_services", "overall_rating",
