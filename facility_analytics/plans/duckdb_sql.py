@@ -481,6 +481,35 @@ SELECT CAST(row_number() OVER (ORDER BY ord) AS BIGINT) AS metric_id, facility_i
 FROM legacy
 """
 
+
+def _txt(cols: str) -> str:
+    """Each column as export text, NULL as an empty string."""
+    return ", ".join(f"coalesce(CAST({c.strip()} AS VARCHAR), '') AS {c.strip()}" for c in cols.split(","))
+
+
+EXPORT_HOSPITALS_CSV_SQL = TABLES_PREFIX + f"""
+SELECT {_txt(_LIST)} FROM hospitals ORDER BY lower(facility_name), facility_id
+"""
+
+EXPORT_MEASURES_CSV_SQL = TABLES_PREFIX + f"""
+SELECT {_txt(_EXPORT)} FROM joined ORDER BY lower(facility_name), measure_id, facility_id, period_end NULLS FIRST
+"""
+
+EXPORT_MEASURES_BY_STATE_SQL = TABLES_PREFIX + f"""
+SELECT coalesce(state, '') AS file_state, {_txt(_EXPORT)} FROM joined
+"""
+
+EXPORT_STATES_CSV_SQL = f"""
+SELECT {_txt("state, total_hospitals, avg_rating, with_emergency, top_rated_count")}
+FROM ({STATE_SUMMARY_SQL})
+"""
+
+EXPORT_RUNS_CSV_SQL = f"""
+SELECT {_txt("log_id, run_start, status, hospitals_loaded, metrics_loaded, duration_sec")}
+FROM ({RECENT_RUNS_SQL})
+"""
+
+
 ORACLES: dict[str, str] = {
     "state_summary": STATE_SUMMARY_SQL,
     "national_kpis": NATIONAL_KPIS_SQL,
@@ -529,6 +558,11 @@ ORACLES: dict[str, str] = {
     "validate_measure_identifiers": VALIDATE_MEASURE_IDENTIFIERS_SQL,
     "quarantine_report": QUARANTINE_REPORT_SQL,
     "load_measures_legacy_keys": LOAD_MEASURES_LEGACY_KEYS_SQL,
+    "export_hospitals_csv": EXPORT_HOSPITALS_CSV_SQL,
+    "export_measures_csv": EXPORT_MEASURES_CSV_SQL,
+    "export_states_csv": EXPORT_STATES_CSV_SQL,
+    "export_measures_by_state": EXPORT_MEASURES_BY_STATE_SQL,
+    "export_runs_csv": EXPORT_RUNS_CSV_SQL,
     "telemetry_rollup": TELEMETRY_ROLLUP_SQL,
     "threshold_alerts": THRESHOLD_ALERTS_SQL,
 }

@@ -67,9 +67,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, partition_by:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str], partition_columns: list[str] | None = None) -> DataFrame:
-    """Read an export back with every field as text, NULL for an empty field."""
-    fields = [StructField(c, StringType()) for c in columns + (partition_columns or [])]
-    return spark.read.schema(StructType(fields)).options(**CSV_READ_OPTIONS).csv(path)
+    """Read an export back with every field as text; an empty field reads as an empty string."""
+    names = columns + (partition_columns or [])
+    fields = [StructField(c, StringType()) for c in names]
+    raw = spark.read.schema(StructType(fields)).options(**CSV_READ_OPTIONS).csv(path)
+    return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in names])
 
 
 def api_json(df: DataFrame) -> Column:

@@ -69,8 +69,8 @@ def test_hospitals_csv_round_trip(spark):
     for r in got:
         w = want[r["facility_id"]]
         assert r["facility_name"] == w["facility_name"]
-        assert r["latitude"] == (None if w["latitude"] is None else f"{w['latitude']:.6f}")
-        assert r["overall_rating"] == (None if w["overall_rating"] is None else str(w["overall_rating"]))
+        assert r["latitude"] == ("" if w["latitude"] is None else f"{w['latitude']:.6f}")
+        assert r["overall_rating"] == ("" if w["overall_rating"] is None else str(w["overall_rating"]))
 
 
 def test_csv_quotes_commas_quotes_and_line_breaks(spark):
@@ -80,7 +80,7 @@ def test_csv_quotes_commas_quotes_and_line_breaks(spark):
 
     sinks.write_csv(df, path)
     back = sinks.read_csv_text(spark, path, ["a", "b", "c", "d", "e"]).first()
-    assert tuple(back) == ("a,b", 'say "hi"', "line\nbreak", " padded ", None)
+    assert tuple(back) == ("a,b", 'say "hi"', "line\nbreak", " padded ", "")
     text = "".join(open(p).read() for p in glob.glob(path + "/*.csv"))
     assert '"a,b","say ""hi""","line\nbreak", padded ,' in text
 
