@@ -158,3 +158,28 @@ def test_search_ignores_case_not_accents(spark):
     h = hospitals(spark, [dict(facility_id="1", facility_name="Cedars Medical"), dict(facility_id="2", facility_name="CÉDARS"),
                           dict(facility_id="3", facility_name="cedar")])
     assert [r["facility_id"] for r in lookups.search_hospitals(h, "CEDAR%").collect()] == ["3", "1"]
+
+
+def test_approximate_quartiles_stay_within_rank_tolerance(spark):
+    import math
+
+    from conftest import sf_dir
+    from facility_analytics.plans import jobs
+
+    d = sf_dir("sf0.01")
+    joined = jobs.measures_joined(spark, d)
+    scores = {}
+    for r in joined.where("score IS NOT NULL").select("measure_id", "score").collect():
+        scores.setdefault(r["measure_id"], []).append(float(r["score"]))
+    rows = bi.score_distribution_approx(joined).collect()
+    assert {r["measure_id"] for r in rows} == set(scores)
+    for r in rows:
+        v = sorted(scores[r["measure_id"]])
+        n = len(v)
+        assert r["n_scores"] == n and r["min_score"] == v[0] and r["max_score"] == v[-1]
+        tol = math.ceil(0.01 * n)
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            target = max(1, math.ceil(p * n))
+            allowed = {v[k - 1] for k in range(max(1, target - tol), min(n, target + tol) + 1)}
+            assert r[name] in allowed
+        assert r["q1"] <= r["median"] <= r["q3"]
