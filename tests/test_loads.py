@@ -169,3 +169,21 @@ def test_landed_pages_load_equals_replay_with_pages_last(spark):
     all_v = vis.unionByName(page_v.withColumn("_seq", F.col("_seq") + top))
     want = replay.current_measures(all_v, all_h)
     assert same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_tables_do_not_depend_on_partitioning(spark):
+    from conftest import sf_dir
+    from facility_analytics.plans import jobs
+
+    d = sf_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "3", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((rows_of_spark(jobs.measures(spark, d)), rows_of_spark(jobs.state_summary_job(spark, d))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for m, s in results[1:]:
+        assert same_rows(m, results[0][0])
+        assert s == results[0][1]
