@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose ids a task remembers; it starts anew when there are more.
-REMEMBERED = 400_000
+#: Words and parts of words whose ids a worker remembers; it starts anew when there are more.
+WORDS, PARTS = 400_000, 1_200_000
 LATIN = "a-zß-öø-ÿ"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -58,13 +59,19 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         words = text.encode().split()
-        if len(self.words) > REMEMBERED:
-            self.words, self.pieces = {}, {}
+        if len(self.words) > WORDS:
+            self.words = {}
+        if len(self.pieces) > PARTS:
+            self.pieces = {}
         for word in set(words).difference(self.words):
             self.words[word] = self.word(word.decode())
         return b"".join(map(self.words.__getitem__, words))
 
 
+#: One per worker process, so that its later tasks know the words of its earlier ones.
+encoder_for = lru_cache(maxsize=1)(WordEncoder)
+
+
 class OpenWindows:
     """Open windows by remaining room, in a segment tree that finds the tightest one that fits."""
 
@@ -124,7 +131,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int =
 
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = WordEncoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoder_for(tokenizer_file), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 36
         for frame in frames:
             rows = []
