@@ -68,8 +68,10 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, words))
 
 
-#: One per worker process, so that its later tasks know the words of its earlier ones.
-encoder_for = lru_cache(maxsize=1)(WordEncoder)
+@lru_cache(maxsize=1)
+def encoder_for(tokenizer_file: str) -> WordEncoder:
+    """One encoder per worker process, so that its later tasks know the words of its earlier ones."""
+    return WordEncoder(tokenizer_file)
 
 
 class OpenWindows:
