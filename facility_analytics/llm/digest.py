@@ -9,6 +9,7 @@ their filters share, less those shared by chance.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,6 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 #: Bytes in a window, and windows in a span.
 WINDOW = SPAN = 16
@@ -144,22 +144,6 @@ def likeness(a: str, b: str) -> float:
     return float(np.clip(np.mean(scores), 0, 1))
 
 
-def with_digest(docs: DataFrame, ranks: np.ndarray, **columns: str) -> DataFrame:
-    """``docs`` with one digest column per keyword, of the text column that it names."""
-
-    @F.pandas_udf("string")
-    def digest(texts: pd.Series) -> pd.Series:
-        return pd.Series(digests(list(texts), ranks), dtype=object)
-
-    return docs.withColumns({name: digest(text) for name, text in columns.items()})
-
-
-@F.pandas_udf(DoubleType())
-def digest_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """``likeness`` of two digest columns."""
-    return pd.Series([likeness(x or "", y or "") for x, y in zip(a, b)], dtype="float64")
-
-
 def in_order(docs: DataFrame) -> tuple[DataFrame, Window]:
     """``docs`` (doc_id, text) so that each row can see the next one by doc_id, and the window for it.
 
@@ -188,17 +172,20 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     rows, order = in_order(docs)
-    half = F.floor(F.char_length("text") / 2).cast("int")
-    kept = F.substr("text", F.lit(1), F.char_length("text") - half)
-    edited = F.concat(kept, F.substr(F.coalesce(F.lead("text").over(order), F.lit("")), F.lit(1), half))
-    rows = with_digest(rows.withColumn("edited", edited), level_ranks(level_counts(docs)), fingerprint="text", edited_fingerprint="edited")
-    rows = rows.withColumn("next_fingerprint", F.lead("fingerprint").over(order)).where("not copied")
-    return rows.select(
-        "doc_id",
-        F.char_length("text").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        digest_likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        digest_likeness("fingerprint", "next_fingerprint").alias("near_next"),
-    )
+    ranks = level_ranks(level_counts(docs))
+
+    @F.pandas_udf("edited_sha256: string, fingerprint: string, edited_fingerprint: string, near_edited: double, near_next: double")
+    def compared(texts: pd.Series, after: pd.Series) -> pd.DataFrame:
+        edited = [t[: len(t) - len(t) // 2] + n[: len(t) // 2] for t, n in zip(texts, after)]
+        # Most next texts are texts of the batch too.
+        distinct = list(dict.fromkeys([*texts, *after, *edited]))
+        of = dict(zip(distinct, digests(distinct, ranks)))
+        rows = [
+            (hashlib.sha256(e.encode()).hexdigest(), of[t], of[e], likeness(of[t], of[e]), likeness(of[t], of[n]))
+            for t, n, e in zip(texts, after, edited)
+        ]
+        return pd.DataFrame(rows, columns=["edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+
+    rows = rows.withColumn("next", F.coalesce(F.lead("text").over(order), F.lit(""))).where("not copied")
+    rows = rows.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), compared("text", "next").alias("compared"))
+    return rows.select("doc_id", "n_chars", "compared.*")
