@@ -11,14 +11,15 @@ from __future__ import annotations
 
 import math
 import re
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words and neighbouring pieces that a task remembers; it starts anew when there are more.
-REMEMBERED = 400_000
+#: Words, parts of words and neighbouring pieces that a worker remembers; it starts anew when there are more.
+REMEMBERED = 500_000
 #: How piece files write a blank.
 BLANK = "▁"
 
@@ -45,8 +46,11 @@ class PieceTransducer:
         if any(" " in p.lstrip(" ") or "\n" in p for p in self.parts):
             raise ValueError("pieces that go on after a blank or hold a line break are not supported")
         self.segment = re.compile(" *[^ \n]+| +|\n")
+        #: Characters that stand side by side in some piece; between any others a text can be cut.
+        self.joined = {p[i : i + 2] for p in self.parts for i in range(len(p) - 1)}
         self.beside: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.cut: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, model_file: str) -> PieceTransducer:
@@ -131,26 +135,42 @@ class PieceTransducer:
         if not text:
             return b""
         segments = self.segment.findall(" " + text.replace(BLANK, " "))
-        if len(self.known) > REMEMBERED or len(self.beside) > 4 * REMEMBERED:
-            self.known, self.beside = {}, {}
+        for memory in (self.known, self.cut, self.beside):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         for segment in set(segments).difference(self.known):
-            if len(segment) > 4096:  # such a run is long enough to be encoded by itself, and rare
-                continue
-            self.known[segment] = np.array(self.path(segment), "<u4").tobytes()
-        known = self.known
-        return b"".join([known[s] if s in known else np.array(self.path(s), "<u4").tobytes() for s in segments])
+            self.known[segment] = self._segment_ids(segment)
+        return b"".join(map(self.known.__getitem__, segments))
+
+    def _segment_ids(self, segment: str) -> bytes:
+        """Ids of a segment, cut where no piece can reach across."""
+        ids, start = [], 0
+        for end in range(1, len(segment) + 1):
+            if end == len(segment) or segment[end - 1 : end + 1] not in self.joined:
+                part = segment[start:end]
+                if (known := self.cut.get(part)) is None:
+                    known = self.cut[part] = np.array(self.path(part), "<u4").tobytes()
+                ids.append(known)
+                start = end
+        return b"".join(ids)
 
     def decode(self, ids: bytes) -> str:
         text = b"".join(map(self.output.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
         return text.removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def transducer_for(model_file: str) -> PieceTransducer:
+    """One transducer per worker process, so that its later tasks know the words of its earlier ones."""
+    return PieceTransducer.from_file(model_file)
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` (with a column text) and its ``piece_ids``; null texts have none."""
-    transducer = PieceTransducer.from_file(model_file)
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
+        transducer = transducer_for(model_file)
         return pd.Series([transducer.encode(t or "") for t in texts], dtype=object)
 
     return docs.withColumn("piece_ids", encoded("text"))
@@ -158,10 +178,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
 def decode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` (with a column piece_ids) and its ``decoded`` text."""
-    transducer = PieceTransducer.from_file(model_file)
 
     @F.pandas_udf("string")
     def decoded(ids: pd.Series) -> pd.Series:
+        transducer = transducer_for(model_file)
         return pd.Series([transducer.decode(i or b"") for i in ids], dtype=object)
 
     return docs.withColumn("decoded", decoded("piece_ids"))
