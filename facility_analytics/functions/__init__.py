@@ -1,35 +0,0 @@
-"""Column rules used inside the jobs: all native Spark expressions, no Python per row."""
-
-from facility_analytics.functions.rules import (
-    COMPARISON_KEYWORDS,
-    FACILITY_ID_PATTERN,
-    MEASURE_ID_PATTERN,
-    NULL_MARKERS,
-    VALID_STATES,
-    WHITE_SPACE,
-    bounded_int,
-    clean_text,
-    comparison_class,
-    decimal_out_of_range,
-    display_phone,
-    emergency_flag,
-    fallback,
-    ntz_literal,
-    finite_double,
-    parse_date,
-    parse_number,
-    round_half_up_avg,
-    rounded_decimal,
-    strip,
-    title_case,
-    truncated_int,
-    utc_wall_time,
-    whole_seconds_between,
-)
-
-__all__ = [
-    "COMPARISON_KEYWORDS", "FACILITY_ID_PATTERN", "MEASURE_ID_PATTERN", "NULL_MARKERS", "VALID_STATES",
-    "WHITE_SPACE", "bounded_int", "clean_text", "comparison_class", "decimal_out_of_range", "display_phone",
-    "emergency_flag", "fallback", "ntz_literal", "finite_double", "parse_date", "parse_number", "round_half_up_avg",
-    "rounded_decimal", "strip", "title_case", "truncated_int", "utc_wall_time", "whole_seconds_between",
-]

@@ -23,6 +23,11 @@ def apply_filters(df: DataFrame, filters: dict | None) -> DataFrame:
     return df
 
 
+def _mean(column: str):
+    """The mean of a decimal column as a double; Spark's own average keeps only four more decimals."""
+    return F.try_divide(F.sum(column).cast("double"), F.count(column))
+
+
 def _pct(part, whole):
     return F.try_divide(part * F.lit(100.0), whole)
 
@@ -61,7 +66,7 @@ def quality_measures(joined: DataFrame, filters: dict | None = None, by: list[st
     better, same, worse = (F.count_if(cmp == c) for c in ("Better", "Same", "Worse"))
     return apply_filters(joined, filters).groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_records"),
-        F.avg("score").cast("double").alias("avg_score"),
+        _mean("score").alias("avg_score"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
         better.alias("better"),
@@ -88,7 +93,7 @@ def score_trend(joined: DataFrame, filters: dict | None = None, by: list[str] |
     return (
         apply_filters(joined, filters)
         .groupBy("measure_id", "period_end", *by)
-        .agg(F.avg("score").cast("double").alias("avg_score"))
+        .agg(_mean("score").alias("avg_score"))
         .orderBy("measure_id", F.col("period_end").asc_nulls_first(), *by)
     )
 
@@ -153,11 +158,11 @@ def top_facilities(joined: DataFrame, filters: dict | None = None, n: int = 10)
     rows = apply_filters(joined, filters).where(F.col("score").isNotNull())
     g = rows.groupBy("facility_id").agg(
         F.max("facility_name").alias("facility_name"),
-        F.avg("score").alias("_avg"),
+        _mean("score").alias("_avg"),
         F.count(F.lit(1)).alias("n_scores"),
     )
     return g.orderBy("_avg", "facility_id").limit(n).select(
-        "facility_id", "facility_name", F.col("_avg").cast("double").alias("avg_score"), "n_scores"
+        "facility_id", "facility_name", F.col("_avg").alias("avg_score"), "n_scores"
     )
 
 
@@ -218,13 +223,15 @@ def refresh_report(spark: SparkSession, hospitals: DataFrame, joined: DataFrame,
                    filters: dict | None = None) -> DataFrame:
     """Register the views and evaluate every measure on them, as one long table.
 
-    Rows are (report, group, measure, value); the group is the state, measure id or '' for the
-    whole report.
+    Rows are (report, group, measure, value, text); the group is the state, measure id or '' for the
+    whole report. Figures that are not numbers (the last run and its status) stand in ``text``. A slicer
+    holds for the tables that have its column.
     """
     names = register_views(spark, hospitals, joined, runs)
     h = spark.table(names["overview"])
     q = spark.table(names["quality"])
     ops = spark.table(names["operations"])
+    on_h, on_q = ({c: v for c, v in (filters or {}).items() if c in t.columns} for t in (h, q))
 
     def long(df: DataFrame, report: str, group: str | None) -> DataFrame:
         measures = [c for c in df.columns if c != group]
@@ -233,24 +240,30 @@ def refresh_report(spark: SparkSession, hospitals: DataFrame, joined: DataFrame,
             *[F.col(c).cast("double").alias(c) for c in measures],
         ).toDF("group", *measures)
         return wide.unpivot("group", measures, "measure", "value").select(
-            F.lit(report).alias("report"), "group", "measure", "value"
+            F.lit(report).alias("report"), "group", "measure", "value", F.lit(None).cast("string").alias("text")
         )
 
-    overview = overview_measures(h, filters, by=[])
-    by_state = overview_measures(h, filters)
-    context = state_context_measures(h, filters).groupBy("state").agg(
+    overview = overview_measures(h, on_h, by=[])
+    by_state = overview_measures(h, on_h)
+    context = state_context_measures(h, on_h).groupBy("state").agg(
         F.max("state_hospitals").alias("state_hospitals"),
         F.max("state_avg_rating").alias("state_avg_rating"),
         F.max("state_emergency_pct").alias("state_emergency_pct"),
     )
-    quality = quality_measures(q, filters)
-    runs_row = runlog.run_measures(ops).drop("last_run", "last_status")
+    quality = quality_measures(q, on_q)
+    run_figures = runlog.run_measures(ops)
+    runs_row = run_figures.drop("last_run", "last_status")
+    last = run_figures.select(F.col("last_run").cast("string"), "last_status").unpivot([], ["last_run", "last_status"], "measure", "text")
+    last = last.select(
+        F.lit("operations").alias("report"), F.lit("").alias("group"), "measure", F.lit(None).cast("double").alias("value"), "text"
+    )
     parts = [
         long(overview, "overview", None),
         long(by_state, "overview_by_state", "state"),
         long(context, "state_context", "state"),
         long(quality, "quality", "measure_id"),
         long(runs_row, "operations", None),
+        last,
     ]
     out = parts[0]
     for p in parts[1:]:

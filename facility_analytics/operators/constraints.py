@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from facility_analytics.operators.joins import join_dimension
 
 # The value rules of the typed tables.
 HOSPITAL_CHECKS = [
@@ -51,7 +50,7 @@ def check_constraints(df: DataFrame, rules: list[tuple[str, Column]], key: list[
     if references is not None:
         parent, cols = references
         present = parent.select(*cols).distinct().withColumn("_parent", F.lit(True))
-        out = join_dimension(out, present, cols, "left")
+        out = out.join(present, cols, "left")
         any_null = None
         for c in cols:
             n = F.col(c).isNull()

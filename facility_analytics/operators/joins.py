@@ -1,41 +1,12 @@
-"""Joins of facts to dimensions, with a broadcast only behind a checked size."""
+"""Joins of facts to dimensions; adaptive execution broadcasts a small side and splits skewed keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) shipped to every executor instead of shuffling the fact side: narrow
-# id tables (an id and a number, tens of bytes a row) and wide descriptive ones (several text columns).
-BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_WIDE_ROWS = 300_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting one row past the limit."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a (possibly skewed) fact table to a dimension keyed by ``on``.
-
-    A dimension of at most ``max_rows`` rows is broadcast, so a hot key on the fact side costs
-    nothing extra.  A larger one is joined by shuffle; adaptive execution then splits skewed
-    partitions of the fact side.
-    """
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
 
 
 def measures_with_hospital(measures: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Every measure row whose hospital exists, with the hospital's descriptive columns."""
-    dim = hospitals.select(
-        "facility_id", "facility_name", "state", "city", "hospital_type", "emergency_services", "overall_rating"
-    )
-    return join_dimension(measures, dim, "facility_id", "inner", max_rows=BROADCAST_MAX_WIDE_ROWS).select(
-        "metric_id", "facility_id", "collected_at", "measure_id", "measure_name", "score",
-        "number_of_patients", "number_returned", "compared_to_national", "period_start", "period_end",
-        "facility_name", "state", "city", "hospital_type", "emergency_services", "overall_rating",
-    )
+    described = ["facility_name", "state", "city", "hospital_type", "emergency_services", "overall_rating"]
+    dim = hospitals.select("facility_id", *described)
+    return measures.join(dim, "facility_id").select(*measures.columns, *described)

@@ -34,6 +34,9 @@ EXPORT_COLS = [
 ]
 COMPARISON_CLASSES = ["Better", "Same", "Worse", "Not Available"]
 
+#: Largest page Spark takes.
+LARGEST = (1 << 31) - 1
+
 _WS = re.compile(r"^\s+|\s+$")
 
 
@@ -152,10 +155,9 @@ def measure_history(measures: DataFrame, hospitals: DataFrame, facility_id, meas
 
 def search_hospitals(hospitals: DataFrame, pattern: str, limit=20, offset=0) -> DataFrame:
     """Hospitals whose whole name fits a LIKE pattern (% and _), ignoring letter case."""
-    limit = clamp_int(limit, 20, 1, 500)
-    offset = clamp_int(offset, 0, 0, 1_000_000)
+    limit, offset = clamp_int(limit, 20, 0, LARGEST), clamp_int(offset, 0, 0, LARGEST)
     return (
-        hospitals.where(F.col("facility_name").ilike(pattern))
+        hospitals.where(F.col("facility_name").ilike(pattern.replace("\\", "\\\\")))
         .orderBy(*_by_name())
         .offset(offset)
         .limit(limit)
@@ -197,7 +199,7 @@ def top_by_comparison(joined: DataFrame, measure_id, compared="Better", limit=50
     """The lowest scores of one measure within one comparison class; NULL scores sort first."""
     if compared not in COMPARISON_CLASSES:
         raise InvalidArgument(f"invalid comparison class: {compared!r}")
-    limit = clamp_int(limit, 50, 1, 1_000_000)
+    limit = clamp_int(limit, 50, 0, LARGEST)
     rows = joined.where((F.col("measure_id") == str(measure_id)) & (F.col("compared_to_national") == compared))
     return rows.orderBy(*_ranking_order()).limit(limit).select(*RANKING_COLS)
 

@@ -41,13 +41,16 @@ def _with_filter_columns(attrs: list[str], filters: dict | None) -> list[str]:
     return attrs + [c for c in (filters or {}) if c not in attrs and c != "facility_id"]
 
 
-def measures(spark: SparkSession, data_dir: str, attrs: list[str] | None = None) -> DataFrame:
-    """The current measures table, one row per natural key, as the loads leave it (optionally fewer columns)."""
-    return replay.current_measures(visit_feed(spark, data_dir), facility_feed(spark, data_dir), attrs=attrs)
+def measures(spark: SparkSession, data_dir: str, attrs: list[str] | None = None, numbered: bool = False) -> DataFrame:
+    """The current measures table, one row per natural key, as the loads leave it.
 
+    Optionally with fewer columns; with metric_id only if ``numbered``.
+    """
+    return replay.current_measures(visit_feed(spark, data_dir), facility_feed(spark, data_dir), attrs=attrs, numbered=numbered)
 
-def measures_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    return joins.measures_with_hospital(measures(spark, data_dir), hospitals(spark, data_dir))
+
+def measures_joined(spark: SparkSession, data_dir: str, numbered: bool = False) -> DataFrame:
+    return joins.measures_with_hospital(measures(spark, data_dir, numbered=numbered), hospitals(spark, data_dir))
 
 
 def newest_collection(df: DataFrame) -> datetime:
@@ -90,11 +93,16 @@ def quarantine_report_job(spark, data_dir):
 
 
 def measures_with_hospital_job(spark, data_dir):
-    return measures_joined(spark, data_dir)
+    return measures_joined(spark, data_dir, numbered=True)
 
 
 def snapshot_history_job(spark, data_dir):
-    return replay.hospital_snapshots(facility_feed(spark, data_dir))
+    """Each load's snapshot is a part of the history table, so applying a load again adds nothing."""
+    store = TableStore(spark, new_store_root(spark, "hospital-history"))
+    snapshots = replay.hospital_snapshots(facility_feed(spark, data_dir)).checkpoint()
+    for row in snapshots.select("load_id").distinct().orderBy("load_id").collect():
+        store.put_part("hospital_history", row.load_id, snapshots.where(F.col("load_id") == row.load_id))
+    return store.read_parts("hospital_history", snapshots.schema)
 
 
 def load_measures_legacy_keys_job(spark, data_dir):
@@ -241,7 +249,9 @@ def recent_runs_job(spark, data_dir, n=8):
 
 
 def operations_view_job(spark, data_dir):
-    return runlog.operations_view(runs(spark, data_dir))
+    """Registers the report's four views and returns that of the load runs."""
+    names = bi.register_views(spark, hospitals(spark, data_dir), measures_joined(spark, data_dir), runs(spark, data_dir))
+    return spark.table(names["operations"])
 
 
 def run_measures_job(spark, data_dir):
@@ -313,7 +323,9 @@ def run_all_loads(spark, data_dir, **runner_options) -> LoadRunner:
     store = TableStore(spark, new_store_root(spark, "facility-store"))
     runner = LoadRunner(spark, store, **runner_options)
     with_measures = runner_options.get("with_measures", True)
-    runner.run_all(facility_feed(spark, data_dir), visit_feed(spark, data_dir) if with_measures else None)
+    # A strict run is about its log, which tells of every load.
+    runner.run_all(facility_feed(spark, data_dir), visit_feed(spark, data_dir) if with_measures else None,
+                   continue_on_failure=runner.strict)
     return runner
 
 
@@ -364,7 +376,9 @@ def nightly_refresh_job(spark, data_dir):
 
 def dashboard_snapshot_job(spark, data_dir, as_of: datetime | None = None):
     m = measures(spark, data_dir)
-    return dashboard.dashboard_snapshot(hospitals(spark, data_dir), m, runs(spark, data_dir), as_of or newest_collection(m))
+    live = dashboard.dashboard_snapshot(hospitals(spark, data_dir), m, runs(spark, data_dir), as_of or newest_collection(m))
+    saved = dashboard.save_snapshot(live, f"{new_store_root(spark, 'dashboard')}/snapshot")
+    return dashboard.load_snapshot(spark, saved, live.schema)
 
 
 def export_hospitals_csv_job(spark, data_dir):
@@ -409,7 +423,7 @@ def constraint_report_job(spark, data_dir):
     """Rows of the current hospitals and measures tables that break a table rule, with the rules."""
     from facility_analytics.operators import constraints
 
-    h, m = hospitals(spark, data_dir), measures(spark, data_dir)
+    h, m = hospitals(spark, data_dir), measures(spark, data_dir, numbered=True)
     bad_h = constraints.check_constraints(h, constraints.HOSPITAL_CHECKS, key=["facility_id"]).select(
         F.lit("hospitals").alias("table"), F.col("facility_id").alias("row_key"), "broken"
     )

@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from facility_analytics import schemas
 from facility_analytics.functions.rules import ntz_literal
-from facility_analytics.operators import cleaning, joins, runlog
+from facility_analytics.operators import cleaning, runlog
 from facility_analytics.operators.upsert import (
     append_snapshot,
     assign_ids,
@@ -108,10 +108,9 @@ class LoadRunner:
         self._last_log_id += 1
         return self._last_log_id
 
-    def completed(self, load_id: int) -> bool:
-        last = "measures" if self.with_measures else "hospitals"
-        latest = self.store.latest_version(last)
-        return latest is not None and latest[0] >= load_id
+    def completed_at(self, load_id: int) -> datetime | None:
+        """When the load's last phase was published, or None."""
+        return self.store.published_at("measures" if self.with_measures else "hospitals", load_id)
 
     # phases ------------------------------------------------------------------------------------
 
@@ -129,7 +128,7 @@ class LoadRunner:
                     F.when(F.col("facility_name").isNull(), F.lit("no_name")),
                 )).alias("reasons"),
             )
-            self.store.append("quarantine", rejected.where(F.size("reasons") > 0))
+            self.store.put_part("quarantined_hospitals", load_id, rejected.where(F.size("reasons") > 0))
         accepted = cleaned.where(~no_name)
         seen = Observation(f"hospitals_{load_id}")
         accepted = accepted.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -147,22 +146,21 @@ class LoadRunner:
                 F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
             )
             self.store.write("hospitals", load_id, table, range_by=["state"], sort_by=["state", "facility_name"])
-            self.store.append("hospital_changes", counts.coalesce(1))
+            self.store.put_part("hospital_changes", load_id, counts.coalesce(1))
         else:
             table = upsert_hospitals(target, winners, stamp)
             self.store.write("hospitals", load_id, table, range_by=["state"], sort_by=["state", "facility_name"])
         if self.keep_history:
-            history = self.store.read_appended("hospital_history", HISTORY)
-            add = append_snapshot(history, winners, load_id, stamp)
-            self.store.append("hospital_history", add.select(*HISTORY.fieldNames()))
+            add = append_snapshot(None, winners, load_id, stamp)
+            self.store.put_part("hospital_history", load_id, add.select(*HISTORY.fieldNames()))
         return int(seen.get["rows"])
 
     def _measure_phase(self, load_id: int, as_of: datetime, raw: DataFrame) -> int:
         cleaned = cleaning.clean_measures(raw, count_range=self.count_range, flag_score_range=True)
-        known = self.store.read("hospitals", schemas.HOSPITALS).select("facility_id", F.lit(True).alias("_known"))
+        known = self.store.read("hospitals", schemas.HOSPITALS, before=load_id + 1).select("facility_id", F.lit(True).alias("_known"))
         # Cleaned and judged once, then stored: orphans, quarantine and accepted rows all read it.
         rows = (
-            joins.join_dimension(cleaned, known, "facility_id", "left")
+            cleaned.join(known, "facility_id", "left")
             .withColumn("_orphan", F.col("_known").isNull())
             .drop("_known")
             .checkpoint(eager=True)
@@ -171,9 +169,9 @@ class LoadRunner:
         out_of_range = ~orphan & F.col("score_out_of_range")
         if self.strict and rows.where(out_of_range).limit(1).count() > 0:
             raise PhaseError(f"load {load_id}: measure scores outside decimal(8,2)")
-        self.store.append("orphans", rows.where(orphan).select("load_id", "_seq", "facility_id", "measure_id"))
+        self.store.put_part("orphans", load_id, rows.where(orphan).select("load_id", "_seq", "facility_id", "measure_id"))
         if not self.strict:
-            self.store.append("quarantine", rows.where(out_of_range).select(
+            self.store.put_part("quarantined_measures", load_id, rows.where(out_of_range).select(
                 F.lit("visits").alias("dataset"), "load_id", "_seq", "facility_id",
                 F.array(F.lit("score_range")).alias("reasons"),
             ))
@@ -221,9 +219,13 @@ class LoadRunner:
         return result
 
     def run_all(self, facility_feed: DataFrame, visit_feed: DataFrame | None,
-                continue_on_failure: bool = True) -> list[LoadResult]:
+                continue_on_failure: bool = False) -> list[LoadResult]:
         """Apply every load of the feeds in load order, skipping loads already completed.
 
+        A load counts as completed only if it was published after the load before it. So a rerun goes
+        on from the first failed load and applies the later ones again, which gives the tables,
+        quarantine and orphans of one clean run. A failure stops the run unless told otherwise.
+
         The schedule (the load ids and their start times) is a small aggregate; the rows of each
         load stay in Spark.
         """
@@ -231,11 +233,14 @@ class LoadRunner:
         if visit_feed is not None:
             starts = starts.unionByName(visit_feed.groupBy("load_id").agg(F.min("fetched_at").alias("fetched_at")))
         schedule = starts.groupBy("load_id").agg(F.min("fetched_at").alias("fetched_at")).orderBy("load_id").collect()
-        results = []
+        results, before = [], datetime.min
         for row in schedule:
             load_id = int(row["load_id"])
-            if self.completed(load_id):
+            done = self.completed_at(load_id)
+            if before is not None and done is not None and done >= before:
+                before = done
                 continue
+            before = None
             as_of = row["fetched_at"].astimezone(timezone.utc).replace(tzinfo=None)
             h = facility_feed.where(F.col("load_id") == load_id)
             v = visit_feed.where(F.col("load_id") == load_id) if visit_feed is not None else None
@@ -256,13 +261,14 @@ class LoadRunner:
         return self.store.read("measures", schemas.MEASURES)
 
     def quarantine(self) -> DataFrame:
-        return self.store.read_appended("quarantine", QUARANTINE)
+        parts = [self.store.read_parts(f"quarantined_{rows}", QUARANTINE) for rows in ("hospitals", "measures")]
+        return parts[0].unionByName(parts[1])
 
     def history(self) -> DataFrame:
-        return self.store.read_appended("hospital_history", HISTORY)
+        return self.store.read_parts("hospital_history", HISTORY)
 
     def changes(self) -> DataFrame:
-        return self.store.read_appended("hospital_changes", CHANGES)
+        return self.store.read_parts("hospital_changes", CHANGES)
 
 
 def _finished_after(start: datetime) -> datetime:

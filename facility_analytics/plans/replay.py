@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from facility_analytics import schemas
 from facility_analytics.functions.rules import utc_wall_time
-from facility_analytics.operators import cleaning, joins
+from facility_analytics.operators import cleaning
 from facility_analytics.operators.upsert import assign_ids, latest_per_key
 
 
@@ -90,7 +90,7 @@ def measure_rows_with_status(visit_feed: DataFrame, facility_feed: DataFrame, co
     """Every cleaned measure row with ``orphan`` (its hospital is not loaded yet) judged per row."""
     rows = cleaned_measure_rows(visit_feed, count_range)
     firsts = hospital_first_loads(facility_feed)
-    joined = joins.join_dimension(rows, firsts, "facility_id", "left")
+    joined = rows.join(firsts, "facility_id", "left")
     orphan = F.col("first_load").isNull() | (F.col("first_load") > F.col("load_id"))
     return joined.withColumn("orphan", orphan).drop("first_load")
 
@@ -125,7 +125,7 @@ def merge_measure_state(*states: DataFrame) -> DataFrame:
 
 def accepted_state(state: DataFrame, first_loads: DataFrame) -> DataFrame:
     """The (key, load) rows whose hospital was loaded by then (not orphans)."""
-    return joins.join_dimension(state, first_loads, "facility_id", "inner").where(
+    return state.join(first_loads, "facility_id", "inner").where(
         F.col("first_load") <= F.col("load_id")
     ).drop("first_load")
 
@@ -135,10 +135,11 @@ def _accepted_per_key_and_load(visit_feed: DataFrame, facility_feed: DataFrame,
     return accepted_state(measure_state(visit_feed, count_range, attrs), hospital_first_loads(facility_feed))
 
 
-def measures_from_state(accepted: DataFrame, attrs: list[str] | None = None) -> DataFrame:
+def measures_from_state(accepted: DataFrame, attrs: list[str] | None = None, numbered: bool = True) -> DataFrame:
     """The measures table from accepted (key, load) rows: latest row per key, ids by first arrival.
 
-    ``attrs`` limits the measure attributes carried (all by default).
+    ``attrs`` limits the measure attributes carried (all by default). Without ``numbered`` there is no
+    metric_id, and the rows need not be stored and ordered for it.
     """
     attrs = list(attrs) if attrs is not None else schemas.MEASURE_ATTRS
     per_key = latest_per_key(
@@ -148,15 +149,15 @@ def measures_from_state(accepted: DataFrame, attrs: list[str] | None = None) ->
         order="_seq",
         extra={"first_seq": F.min("first_seq")},
     )
-    numbered = assign_ids(per_key, "first_seq")
-    out = [c for c in schemas.MEASURE_COLS if c in ("metric_id", "facility_id", "measure_id", "period_end") or c in attrs]
-    return numbered.withColumnRenamed("as_of", "collected_at").select(*out[:2], "collected_at", *out[2:])
+    rows = (assign_ids(per_key, "first_seq") if numbered else per_key).withColumnRenamed("as_of", "collected_at")
+    rest = [c for c in schemas.MEASURE_COLS if c in ("measure_id", "period_end") or c in attrs]
+    return rows.select(*(["metric_id"] if numbered else []), "facility_id", "collected_at", *rest)
 
 
 def current_measures(visit_feed: DataFrame, facility_feed: DataFrame, count_range=None,
-                     attrs: list[str] | None = None) -> DataFrame:
+                     attrs: list[str] | None = None, numbered: bool = True) -> DataFrame:
     """The measures table after the last load: one row per (facility, measure, period end)."""
-    return measures_from_state(_accepted_per_key_and_load(visit_feed, facility_feed, count_range, attrs), attrs)
+    return measures_from_state(_accepted_per_key_and_load(visit_feed, facility_feed, count_range, attrs), attrs, numbered)
 
 
 def legacy_measures(visit_feed: DataFrame, facility_feed: DataFrame) -> DataFrame:
@@ -183,9 +184,11 @@ def legacy_measures(visit_feed: DataFrame, facility_feed: DataFrame) -> DataFram
     unkeyed = unkeyed.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1)))
     unkeyed = unkeyed.withColumnRenamed("_seq", "first_seq").drop("_copies")
     both = keyed.unionByName(unkeyed.select(*keyed.columns))
-    # The order key is unique: _seq scaled up, plus the copy number.
-    both = both.withColumn("_order", F.col("first_seq") * F.lit(1024) + F.col("_copy"))
-    numbered = assign_ids(both, "_order", bucket_width=1 << 30)
+    # The order key is unique: _seq scaled up by the most copies of a row, plus the copy number.
+    both = both.checkpoint()
+    most = (both.agg(F.max("_copy")).first()[0] or 0) + 1
+    both = both.withColumn("_order", F.col("first_seq") * F.lit(most) + F.col("_copy"))
+    numbered = assign_ids(both, "_order", materialize=False)
     return numbered.select(
         "metric_id", "facility_id", F.col("as_of").alias("collected_at"), "measure_id", "measure_name", "score",
         "number_of_patients", "number_returned", "compared_to_national", "period_start", "period_end",
@@ -212,7 +215,7 @@ def quarantine_report(visit_feed: DataFrame, facility_feed: DataFrame) -> DataFr
     v = cleaning.measure_rows(visit_feed, keep_raw_id=True).select(
         "load_id", "_seq", "raw_facility_id", "facility_id", "measure_id", "score_out_of_range"
     )
-    v = joins.join_dimension(v, hospital_first_loads(facility_feed), "facility_id", "left")
+    v = v.join(hospital_first_loads(facility_feed), "facility_id", "left")
     both_ids = F.col("facility_id").isNotNull() & F.col("measure_id").isNotNull()
     orphan = both_ids & (F.col("first_load").isNull() | (F.col("first_load") > F.col("load_id")))
     v_out = v.select(

@@ -103,10 +103,28 @@ class TableStore:
 
     def _publish(self, table: str, version: int, path: str) -> None:
         rows = self._manifest_rows()
-        row = (table, int(version), path, datetime.now(timezone.utc))
+        row = (table, int(version), path, datetime.now(timezone.utc).replace(tzinfo=None))
         self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
         rows.append(row)
 
+    def published_at(self, table: str, version: int) -> datetime | None:
+        """When the version was last published, or None."""
+        return max((p.replace(tzinfo=None) for t, v, _, p in self._manifest_rows() if (t, v) == (table, version)), default=None)
+
+    def put_part(self, table: str, part: int, df: DataFrame) -> None:
+        """Write one part (a load) of a table made of parts; writing it again replaces it."""
+        self.write(f"{table}/part", part, df)
+
+    def read_parts(self, table: str, schema: StructType) -> DataFrame:
+        """All parts of a table, each as it was last written."""
+        newest: dict[int, tuple[datetime, str]] = {}
+        for t, v, path, published in self._manifest_rows():
+            if t == f"{table}/part":
+                newest[v] = max(newest.get(v, (datetime.min, "")), (published.replace(tzinfo=None), path))
+        if not newest:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(path for _, path in newest.values()))
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table (audit events, quarantine)."""
         df.write.mode("append").parquet(_join(self.root, table))

@@ -1,7 +1,7 @@
 """The request limiter as a stream over the request log, judging each request when it is stored.
 
-Per client the state is the sorted list of admitted request times that can still matter: those
-within ``window`` plus ``retention`` of the newest time seen.  Each micro-batch judges a client's
+Per client the state is the sorted list of all admitted request times: a request may come any time
+late, and its answer must not depend on how the log is cut into micro-batches.  Each micro-batch judges a client's
 new requests in storage order (``received_at``, then ``request_id``) against that state, so a late
 request is judged against the admitted requests that arrived before it.  Spark checkpoints the
 keyed state and the file sink's log, so a restart resumes without judging a request twice.
@@ -22,7 +22,7 @@ from facility_analytics.operators.throttle import client_key
 STATE_SCHEMA = "admitted array<bigint>"
 
 
-def _judge(max_requests: int, window_micros: int, retention_micros: int):
+def _judge(max_requests: int, window_micros: int):
     def run(key, batches, state):
         (client,) = key
         admitted = list(state.get[0]) if state.exists else []
@@ -38,16 +38,12 @@ def _judge(max_requests: int, window_micros: int, retention_micros: int):
                 bisect.insort(admitted, int(t))
             ids.append(int(rid))
             oks.append(bool(ok))
-        if admitted:
-            horizon = admitted[-1] - window_micros - retention_micros
-            admitted = admitted[bisect.bisect_left(admitted, horizon):]
         state.update((admitted,))
         yield pd.DataFrame({"request_id": ids, "client": [client] * len(ids), "admitted": oks})
     return run
 
 
-def throttle_stream(requests: DataFrame, window_seconds: int = 60, max_requests: int = 60,
-                    retention_seconds: int = 7 * 24 * 3600) -> DataFrame:
+def throttle_stream(requests: DataFrame, window_seconds: int = 60, max_requests: int = 60) -> DataFrame:
     """Streaming DataFrame of (request_id, client, admitted), one row per request as it arrives."""
     rows = requests.select(
         "request_id",
@@ -56,7 +52,7 @@ def throttle_stream(requests: DataFrame, window_seconds: int = 60, max_requests:
         F.unix_micros("received_at").alias("r"),
     )
     return rows.groupBy("client").applyInPandasWithState(
-        _judge(max_requests, int(window_seconds * 1e6), int(retention_seconds * 1e6)),
+        _judge(max_requests, int(window_seconds * 1e6)),
         outputStructType=schemas.THROTTLE_RESULT,
         stateStructType=STATE_SCHEMA,
         outputMode="append",

@@ -1,15 +1,11 @@
-"""Shared fixtures: a local Spark session, the test-data folders and a DuckDB comparison helper."""
+"""Shared fixture: a local Spark session."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -17,17 +13,6 @@ os.environ["PYTHONPATH"] = os.pathsep.join([REPO] + [p for p in os.environ.get("
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-TABLES = ["facility_feed", "visit_feed", "feed_pages", "run_events", "api_requests", "telemetry_points"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str) -> str:
-    """A scale folder (sf0.001, sf0.01, sf0.1) or the copy with odd rows ('odd')."""
-    return os.path.join(data_root(), name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -46,43 +31,3 @@ def spark():
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def norm(v):
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return norm(v.asDict())
-    return v
-
-
-def rows_of_spark(df):
-    return [tuple(norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_duck(con, sql):
-    return [tuple(norm(x) for x in r) for r in con.sql(sql).fetchall()]
-
-
-def same_rows(a, b) -> bool:
-    return sorted(map(repr, a)) == sorted(map(repr, b))

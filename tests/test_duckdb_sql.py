@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_of_duck, rows_of_spark, same_rows, sf_dir
+from table_checks import duck, rows_of_duck, rows_of_spark, same_rows, sf_dir
 from facility_analytics.plans import jobs
 from facility_analytics.plans.duckdb_sql import ORACLES
 

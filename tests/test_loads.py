@@ -6,11 +6,11 @@ import tempfile
 
 import pytest
 
-from conftest import rows_of_spark, same_rows
+from table_checks import rows_of_spark, same_rows
 from facility_analytics.operators import bi
 from facility_analytics.plans import replay
 from facility_analytics.plans.loads import LoadRunner, PhaseError
-from facility_analytics.sources.store import TableStore
+from facility_analytics.sources.store import TableStore, new_store_root
 from helpers import facility_rows, visit_rows
 
 
@@ -154,7 +154,7 @@ def test_quarantine_and_orphans(spark):
 
 
 def test_landed_pages_load_equals_replay_with_pages_last(spark):
-    from conftest import sf_dir
+    from table_checks import sf_dir
     from facility_analytics.plans import jobs
     from facility_analytics.sources import feeds as feed_io
     from pyspark.sql import functions as F
@@ -172,7 +172,7 @@ def test_landed_pages_load_equals_replay_with_pages_last(spark):
 
 
 def test_tables_do_not_depend_on_partitioning(spark):
-    from conftest import sf_dir
+    from table_checks import sf_dir
     from facility_analytics.plans import jobs
 
     d = sf_dir("odd")
@@ -187,3 +187,29 @@ def test_tables_do_not_depend_on_partitioning(spark):
     for m, s in results[1:]:
         assert same_rows(m, results[0][0])
         assert s == results[0][1]
+
+
+def test_a_rerun_after_a_failed_load_gives_the_tables_of_one_clean_run(spark):
+    """Load 2 fails in its measure phase, load 3 goes through, and the rerun applies both again."""
+    def outcome(runner):
+        tables = [runner.hospitals(), runner.measures(), runner.quarantine(), runner.store.read_parts("orphans", "load_id long, _seq long, facility_id string, measure_id string")]
+        return [sorted(map(repr, rows_of_spark(t.select(*sorted(t.columns))))) for t in tables]
+
+    clean = LoadRunner(spark, TableStore(spark, new_store_root(spark, "clean")))
+    clean.run_all(*feeds(spark))
+    broken = LoadRunner(spark, TableStore(spark, new_store_root(spark, "broken")))
+    phase = broken._measure_phase
+
+    def failing(load_id, *rest):
+        if load_id == 2:
+            raise RuntimeError("made up for the test")
+        return phase(load_id, *rest)
+
+    broken._measure_phase = failing
+    with pytest.raises(RuntimeError):
+        broken.run_all(*feeds(spark))
+    broken.run_all(*feeds(spark), continue_on_failure=True)
+    broken._measure_phase = phase
+    assert [r.load_id for r in broken.run_all(*feeds(spark))] == [2, 3]
+    assert outcome(broken) == outcome(clean)
+    assert broken.run_all(*feeds(spark)) == []

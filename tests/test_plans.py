@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from facility_analytics.operators import lookups
 from facility_analytics.plans import jobs, replay
 

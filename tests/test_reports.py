@@ -163,7 +163,7 @@ def test_search_ignores_case_not_accents(spark):
 def test_approximate_quartiles_stay_within_rank_tolerance(spark):
     import math
 
-    from conftest import sf_dir
+    from table_checks import sf_dir
     from facility_analytics.plans import jobs
 
     d = sf_dir("sf0.01")
@@ -183,3 +183,17 @@ def test_approximate_quartiles_stay_within_rank_tolerance(spark):
             allowed = {v[k - 1] for k in range(max(1, target - tol), min(n, target + tol) + 1)}
             assert r[name] in allowed
         assert r["q1"] <= r["median"] <= r["q3"]
+
+
+def test_means_that_differ_after_the_sixth_decimal_rank_rightly(spark):
+    """B's mean is smaller than A's by 1e-7; both round to the same six decimals."""
+    from facility_analytics.operators import bi
+
+    n = 100_000
+    rows = spark.range(2 * n).selectExpr(
+        f"if(id < {n}, 'A', 'B') as facility_id", "'x' as facility_name", "'M' as measure_id", "'Same' as compared_to_national",
+        f"cast(if(id = 0, 1.01, 1.00) as decimal(8,2)) as score",
+    )
+    top = bi.top_facilities(rows, n=2).collect()
+    assert [r.facility_id for r in top] == ["B", "A"]
+    assert top[1].avg_score == 1.0000001

@@ -8,7 +8,7 @@ import json
 import tempfile
 from collections import defaultdict
 
-from conftest import sf_dir
+from table_checks import sf_dir
 from facility_analytics import schemas
 from facility_analytics.operators import throttle
 from facility_analytics.plans import dashboard, jobs
