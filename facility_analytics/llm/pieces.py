@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words, parts of words and neighbouring pieces that a worker remembers; it starts anew when there are more.
+#: Words and neighbouring pieces that a worker remembers; it starts anew when there are more.
 REMEMBERED = 500_000
 #: How piece files write a blank.
 BLANK = "▁"
@@ -36,21 +36,28 @@ class PieceTransducer:
             for i, p in enumerate(pieces)
         ]
         self.rank = {p: -scores[i] for i, p in enumerate(pieces) if i not in control and i not in value}
-        self.ids = {p: i for i, p in enumerate(pieces) if p in self.rank}
+        self.written = {"": b""} | {p: i.to_bytes(4, "little") for i, p in enumerate(pieces) if p in self.rank}
         #: How each piece is merged: its last merge's two parts, None for a single character.
         self.parts: dict[str, tuple[str, str] | None] = {}
         self.edges: tuple[dict, dict] = {}, {}
         for piece in sorted(self.rank, key=len):
             self._derive(piece)
-        self.longest = max(map(len, self.parts), default=1)
+        #: For each beginning of a piece the longest piece in it, and for each piece the next shorter one in it.
+        self.begins, self.shorter = {}, {}
+        for piece in sorted(self.parts, key=len):
+            within = ""
+            for end in range(1, len(piece)):
+                within = self.begins.setdefault(piece[:end], within)
+            self.begins[piece], self.shorter[piece] = piece, within
         if any(" " in p.lstrip(" ") or "\n" in p for p in self.parts):
             raise ValueError("pieces that go on after a blank or hold a line break are not supported")
-        self.segment = re.compile(" *[^ \n]+| +|\n")
-        #: Characters that stand side by side in some piece; between any others a text can be cut.
-        self.joined = {p[i : i + 2] for p in self.parts for i in range(len(p) - 1)}
+        # A text is cut at blanks, and between a letter and a mark that follows no letter in any piece.
+        marks = {p for p in self.parts if len(p) == 1 and not p.isalnum() and not p.isspace()}
+        marks -= {b for p in self.parts for a, b in zip(p, p[1:]) if a.isalpha()}
+        letters = f" *[^\\W\\d_]++(?=[{re.escape(''.join(sorted(marks)))}])|" if marks else ""
+        self.segment = re.compile(letters + " *[^ \n]+| +|\n")
         self.beside: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-        self.cut: dict[str, bytes] = {}
 
     @classmethod
     def from_file(cls, model_file: str) -> PieceTransducer:
@@ -83,8 +90,8 @@ class PieceTransducer:
             grown, whole, ends = [], piece, math.inf
             while piece:
                 grown.append((piece, ends))
-                ends = self.rank[piece]
-                piece = (self.parts[piece] or ("", ""))[side]
+                ends = self.rank.get(piece, math.inf)
+                piece = (self.parts.get(piece) or ("", ""))[side]
             grown = self.edges[side][whole] = grown[::-1]
         return grown
 
@@ -105,55 +112,54 @@ class PieceTransducer:
             else:
                 j += 1
 
-    def path(self, text: str) -> list[int]:
-        """Ids along the least-cost path for one segment of a normalised text."""
-        cost, back = [0] + [1 << 62] * len(text), [(0, "")] * (len(text) + 1)
-        parts, beside, longest = self.parts, self.beside, self.longest
-        for end in range(1, len(text) + 1):
-            least = cost[end - 1] + len(text[end - 1].encode())
-            found = end - 1, ""
-            for start in range(end - longest if end > longest else 0, end):
-                if cost[start] < least and (piece := text[start:end]) in parts:
-                    if before := back[start][1]:
-                        if (apart := beside.get((before, piece))) is None:
-                            apart = beside[before, piece] = self._apart(before, piece)
-                        if not apart:
-                            continue
-                    least, found = cost[start], (start, piece)
-                    if not least:
+    def path(self, text: str) -> bytes:
+        """Ids along the least-cost path for one segment of a normalised text.
+
+        Every character of a piece is a piece too, so the least cost is reached by taking byte arcs only at
+        characters that are none. Elsewhere the longest arc goes first. Only one path leads to each
+        place, so a place from which none goes on is not entered again.
+        """
+        begins, shorter, beside = self.begins, self.shorter, self.beside
+        taken, closed, at, size = [""], set(), 0, len(text)
+        while at < size:
+            before, piece = taken[-1], None
+            for end in range(at + 1, size + 1):
+                if (longer := begins.get(text[at:end])) is None:
+                    break
+                piece = longer
+            if piece is None:
+                piece = text[at]
+                self.written[piece] = b"".join(self.byte_ids[b].to_bytes(4, "little") for b in piece.encode())
+            elif before:
+                while piece:
+                    if (apart := beside.get((before, piece))) is None:
+                        apart = beside[before, piece] = self._apart(before, piece)
+                    if apart and at + len(piece) not in closed:
                         break
-            cost[end], back[end] = least, found
-        ids, end = [], len(text)
-        while end:
-            start, piece = back[end]
-            ids += [self.ids[piece]] if piece else [self.byte_ids[b] for b in reversed(text[start:end].encode())]
-            end = start
-        return ids[::-1]
+                    piece = shorter[piece]
+            else:
+                while at + len(piece) in closed:
+                    piece = shorter[piece]
+            if piece:
+                taken.append(piece)
+                at += len(piece)
+            else:
+                closed.add(at)
+                at -= len(taken.pop())
+        return b"".join(map(self.written.__getitem__, taken))
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
         segments = self.segment.findall(" " + text.replace(BLANK, " "))
-        for memory in (self.known, self.cut, self.beside):
+        for memory in (self.known, self.beside):
             if len(memory) > REMEMBERED:
                 memory.clear()
         for segment in set(segments).difference(self.known):
-            self.known[segment] = self._segment_ids(segment)
+            self.known[segment] = self.path(segment)
         return b"".join(map(self.known.__getitem__, segments))
 
-    def _segment_ids(self, segment: str) -> bytes:
-        """Ids of a segment, cut where no piece can reach across."""
-        ids, start = [], 0
-        for end in range(1, len(segment) + 1):
-            if end == len(segment) or segment[end - 1 : end + 1] not in self.joined:
-                part = segment[start:end]
-                if (known := self.cut.get(part)) is None:
-                    known = self.cut[part] = np.array(self.path(part), "<u4").tobytes()
-                ids.append(known)
-                start = end
-        return b"".join(ids)
-
     def decode(self, ids: bytes) -> str:
         text = b"".join(map(self.output.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
         return text.removeprefix(" ")
