@@ -77,6 +77,32 @@ def quality_measures(joined: DataFrame, filters: dict | None = None, by: list[st
     )
 
 
+def report_cards(hospitals: DataFrame, joined: DataFrame, runs: DataFrame, states: list[str] | None = None,
+                 measure_ids: list[str] | None = None) -> DataFrame:
+    """The headline cards of all report pages in one row.
+
+    The national cards and those of the load runs ignore the slicers. ``states`` narrows the state and
+    the measure cards, ``measure_ids`` only the measure cards.
+    """
+    on_state = {} if states is None else {"state": states}
+    on_measure = {} if measure_ids is None else {"measure_id": measure_ids}
+    national = ["total_hospitals", "avg_rating", "emergency_coverage_pct", "top_rated"]
+    in_states = ["state_hospitals", "state_avg_rating", "state_emergency_pct"]
+    pages = [
+        overview_measures(hospitals, by=[]).select(*national),
+        overview_measures(hospitals, on_state, by=[]).select(*national[:3]).toDF(*in_states),
+        quality_measures(joined, on_state | on_measure, by=[]).select("better", "better_pct", "unique_measures"),
+        runlog.run_measures(runlog.operations_view(runs)).select(
+            "total_runs", "success_rate_pct", "avg_duration_sec", "last_run", "last_status"
+        ),
+    ]
+    # Each page has one row; a union and one aggregate put them side by side.
+    cards = pages[0]
+    for page in pages[1:]:
+        cards = cards.unionByName(page, allowMissingColumns=True)
+    return cards.agg(*[F.max(c).alias(c) for c in cards.columns])
+
+
 def comparison_by_state(joined: DataFrame, filters: dict | None = None) -> DataFrame:
     """Better, Same and Worse counts per state (a NULL state is its own group)."""
     cmp = F.col("compared_to_national")

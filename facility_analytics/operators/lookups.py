@@ -195,6 +195,17 @@ def top_by_measure_all(joined: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def top_by_measure_state(joined: DataFrame, limit=10) -> DataFrame:
+    """The ``top_by_measure`` ranking of every valid state and measure at once, with the rank from 1."""
+    w = Window.partitionBy("state", "measure_id").orderBy(*_ranking_order())
+    return (
+        joined.where(F.col("score").isNotNull() & F.col("state").isin(VALID_STATES))
+        .withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= clamp_int(limit, 10, 1, 100))
+        .select("state", "measure_id", "rank", *[c for c in RANKING_COLS if c != "state"])
+    )
+
+
 def top_by_comparison(joined: DataFrame, measure_id, compared="Better", limit=50) -> DataFrame:
     """The lowest scores of one measure within one comparison class; NULL scores sort first."""
     if compared not in COMPARISON_CLASSES:

@@ -125,6 +125,12 @@ def export_measures_csv(spark: SparkSession, joined: DataFrame, path: str, singl
     return sinks.read_csv_text(spark, path, lookups.EXPORT_COLS)
 
 
+def export_measures_parts(spark: SparkSession, joined: DataFrame, path: str) -> DataFrame:
+    """Every joined measure row in export order as part files that many tasks write; returns them read back."""
+    sinks.write_csv(lookups.export_rows(joined), path, single_file=False)
+    return sinks.read_csv_parts(spark, path, lookups.EXPORT_COLS)
+
+
 def export_measures_by_state(spark: SparkSession, joined: DataFrame, path: str) -> DataFrame:
     """One CSV file per state (and one for rows without a state), each in export order.
 

@@ -247,6 +247,19 @@ SELECT load_id, as_of, facility_id, facility_name, address, city, state, zip_cod
 FROM acc_h QUALIFY row_number() OVER (PARTITION BY load_id, facility_id ORDER BY _seq DESC) = 1
 """
 
+MEASURE_SNAPSHOTS_SQL = TABLES_PREFIX + """
+SELECT load_id, as_of, facility_id, measure_id, measure_name, score, number_of_patients, number_returned,
+  compared_to_national, period_start, period_end
+FROM acc_m QUALIFY row_number() OVER (PARTITION BY load_id, facility_id, measure_id, period_end ORDER BY _seq DESC) = 1
+"""
+
+_BEFORE_NEWEST = """(SELECT max_by(fetched_at, load_id) - INTERVAL 5 MINUTE FROM
+  (SELECT load_id, fetched_at FROM facility_feed UNION ALL SELECT load_id, fetched_at FROM visit_feed))"""
+
+RESTORE_TO_TIME_SQL = TABLES_PREFIX.replace("FROM facility_feed", f"FROM facility_feed WHERE fetched_at <= {_BEFORE_NEWEST}").replace(
+    "FROM visit_feed", f"FROM visit_feed WHERE fetched_at <= {_BEFORE_NEWEST}"
+) + "SELECT * FROM measures"
+
 RATING_TREND_SQL = TABLES_PREFIX + """
 SELECT facility_id, load_id, as_of, overall_rating,
   lag(overall_rating) OVER (PARTITION BY facility_id ORDER BY load_id) AS previous_rating,
@@ -338,6 +351,13 @@ FROM joined WHERE score IS NOT NULL GROUP BY facility_id ORDER BY avg(score), fa
 
 _RANKING = "facility_id, facility_name, state, city, score, compared_to_national, number_of_patients, period_end"
 
+TOP_BY_MEASURE_STATE_SQL = TABLES_PREFIX + f"""
+SELECT state, measure_id, CAST(rank AS INTEGER) AS rank, {_RANKING.replace(' state,', '')} FROM (
+  SELECT *, row_number() OVER (PARTITION BY state, measure_id ORDER BY score, facility_id, period_end NULLS FIRST) AS rank
+  FROM joined WHERE score IS NOT NULL AND state IN ({', '.join(f"'{s}'" for s in VALID_STATES)})
+) WHERE rank <= 10
+"""
+
 TOP_BY_MEASURE_ALL_SQL = TABLES_PREFIX + f"""
 SELECT measure_id, CAST(rank AS INTEGER) AS rank, {_RANKING} FROM (
   SELECT *, row_number() OVER (PARTITION BY measure_id ORDER BY score, facility_id, period_end NULLS FIRST) AS rank
@@ -495,6 +515,20 @@ EXPORT_MEASURES_CSV_SQL = TABLES_PREFIX + f"""
 SELECT {_txt(_EXPORT)} FROM joined ORDER BY lower(facility_name), measure_id, facility_id, period_end NULLS FIRST
 """
 
+REPORT_CARDS_SQL = TABLES_PREFIX + """
+SELECT h.*, h.total_hospitals AS state_hospitals, h.avg_rating AS state_avg_rating, h.emergency_coverage_pct AS state_emergency_pct, q.*, r.*
+FROM (SELECT count(*) AS total_hospitals, avg(overall_rating) AS avg_rating,
+    100.0 * count(*) FILTER (emergency_services = 'Y') / nullif(count(*), 0) AS emergency_coverage_pct,
+    count(*) FILTER (overall_rating = 5) AS top_rated FROM hospitals) h,
+  (SELECT count(*) FILTER (compared_to_national = 'Better') AS better,
+    100.0 * better / nullif(count(*) FILTER (compared_to_national IN ('Better', 'Same', 'Worse')), 0) AS better_pct,
+    count(DISTINCT measure_id) AS unique_measures FROM joined) q,
+  (SELECT count(*) AS total_runs, 100.0 * count(*) FILTER (status = 'SUCCESS') / nullif(count(*), 0) AS success_rate_pct,
+    avg(duration_sec) FILTER (status = 'SUCCESS') AS avg_duration_sec, max(run_start) AS last_run,
+    (SELECT CASE WHEN count(DISTINCT status) = 1 THEN max(status) END FROM ops WHERE run_start = (SELECT max(run_start) FROM ops)) AS last_status
+   FROM ops) r
+"""
+
 EXPORT_MEASURES_BY_STATE_SQL = TABLES_PREFIX + f"""
 SELECT coalesce(state, '') AS file_state, {_txt(_EXPORT)} FROM joined
 """
@@ -532,6 +566,10 @@ ORACLES: dict[str, str] = {
     "measures_with_hospital": MEASURES_WITH_HOSPITAL_SQL,
     "orphan_measures": ORPHAN_MEASURES_SQL,
     "snapshot_history": SNAPSHOT_HISTORY_SQL,
+    "measure_snapshots": MEASURE_SNAPSHOTS_SQL,
+    "restore_to_time": RESTORE_TO_TIME_SQL,
+    "report_cards": REPORT_CARDS_SQL,
+    "top_by_measure_state": TOP_BY_MEASURE_STATE_SQL,
     "rating_trend": RATING_TREND_SQL,
     "fold_run_log": FOLD_RUN_LOG_SQL,
     "run_history": RUN_HISTORY_SQL,

@@ -7,12 +7,14 @@ defaults of the service they come from.
 
 from __future__ import annotations
 
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facility_analytics.operators import bi, cleaning, joins, lookups, runlog, summaries, telemetry, throttle
+from facility_analytics import schemas
+from facility_analytics.operators import answers, bi, cleaning, joins, lookups, runlog, summaries, telemetry, throttle
 from facility_analytics.plans import dashboard, replay
 from facility_analytics.plans.loads import LoadRunner
 from facility_analytics.sources import feeds
@@ -105,6 +107,52 @@ def snapshot_history_job(spark, data_dir):
     return store.read_parts("hospital_history", snapshots.schema)
 
 
+def measure_snapshots_job(spark, data_dir):
+    """Each load's measure rows are a part of the history table, so applying a load again adds nothing."""
+    store = TableStore(spark, new_store_root(spark, "measure-history"))
+    snapshots = replay.measure_snapshots(visit_feed(spark, data_dir), facility_feed(spark, data_dir)).checkpoint()
+    for row in snapshots.select("load_id").distinct().orderBy("load_id").collect():
+        store.put_part("measure_history", row.load_id, snapshots.where(F.col("load_id") == row.load_id))
+    return store.read_parts("measure_history", snapshots.schema)
+
+
+def restore_to_time_job(spark, data_dir, restore_time: datetime | None = None):
+    """The measures table as of ``restore_time``; by default five minutes before the newest load.
+
+    Both tables are restored under names of their own, beside the current ones. The table restore_counts
+    holds the number of rows of each, current and restored.
+    """
+    fac, vis = facility_feed(spark, data_dir), visit_feed(spark, data_dir)
+    if restore_time is None:
+        loads = fac.select("load_id", "fetched_at").union(vis.select("load_id", "fetched_at"))
+        newest = loads.agg(F.max_by("fetched_at", "load_id")).first()[0]
+        restore_time = newest - timedelta(minutes=5) if newest else datetime.now()
+    store = TableStore(spark, new_store_root(spark, "restored"))
+    then = F.col("fetched_at") <= F.lit(restore_time)
+    store.write("hospitals_restored", 1, replay.current_hospitals(fac.where(then)))
+    store.write("measures_restored", 1, replay.current_measures(vis.where(then), fac.where(then)))
+    restored = {"hospitals": store.read("hospitals_restored", schemas.HOSPITALS), "measures": store.read("measures_restored", schemas.MEASURES)}
+    current = {"hospitals": hospitals(spark, data_dir, ["state"]), "measures": measures(spark, data_dir, [])}
+    counts = [(name, current[name].count(), table.count()) for name, table in restored.items()]
+    store.write("restore_counts", 1, spark.createDataFrame(counts, "table string, current long, restored long"))
+    return restored["measures"]
+
+
+def load_throughput_job(spark, data_dir):
+    """Accepted rows per second of each phase of the whole load, from the feed to the published table."""
+    fac, vis = facility_feed(spark, data_dir), visit_feed(spark, data_dir)
+    store = TableStore(spark, new_store_root(spark, "facility-store"))
+    phases = {"hospitals": lambda: replay.current_hospitals(fac), "measures": lambda: replay.current_measures(vis, fac)}
+    seconds = {}
+    for name, table in phases.items():
+        start = time.monotonic()
+        store.write(name, 1, table())
+        seconds[name] = time.monotonic() - start
+    accepted = {"hospitals": replay.accepted_hospital_rows(fac).count(), "measures": replay.accepted_measure_count(vis, fac)}
+    rows = [(name, accepted[name], s, accepted[name] / s) for name, s in seconds.items()]
+    return spark.createDataFrame(rows, "phase string, rows_loaded long, duration_sec double, rows_per_sec double")
+
+
 def load_measures_legacy_keys_job(spark, data_dir):
     return replay.legacy_measures(visit_feed(spark, data_dir), facility_feed(spark, data_dir))
 
@@ -216,6 +264,10 @@ def top_by_measure_all_job(spark, data_dir, limit=10):
     return lookups.top_by_measure_all(measures_joined(spark, data_dir), limit)
 
 
+def top_by_measure_state_job(spark, data_dir, limit=10):
+    return lookups.top_by_measure_state(measures_joined(spark, data_dir), limit)
+
+
 def top_by_comparison_job(spark, data_dir, measure_id=None, compared="Better", limit=50):
     joined = measures_joined(spark, data_dir)
     return lookups.top_by_comparison(joined, measure_id or busiest(joined, "measure_id"), compared, limit)
@@ -302,6 +354,10 @@ def top_facilities_job(spark, data_dir, filters=None, n=10):
     return bi.top_facilities(measures_joined(spark, data_dir), filters, n)
 
 
+def report_cards_job(spark, data_dir, states=None, measure_ids=None):
+    return bi.report_cards(hospitals(spark, data_dir, RATING_ATTRS), measures_joined(spark, data_dir), runs(spark, data_dir), states, measure_ids)
+
+
 def rating_trend_job(spark, data_dir):
     return bi.rating_trend(replay.hospital_snapshots(facility_feed(spark, data_dir)))
 
@@ -389,6 +445,10 @@ def export_measures_csv_job(spark, data_dir):
     return dashboard.export_measures_csv(spark, measures_joined(spark, data_dir), new_store_root(spark, "measures-csv"))
 
 
+def export_measures_parts_job(spark, data_dir):
+    return dashboard.export_measures_parts(spark, measures_joined(spark, data_dir), new_store_root(spark, "measures-parts"))
+
+
 def export_measures_by_state_job(spark, data_dir):
     return dashboard.export_measures_by_state(spark, measures_joined(spark, data_dir), new_store_root(spark, "measures-by-state"))
 
@@ -411,6 +471,11 @@ def throttle_requests_job(spark, data_dir, window_seconds=60, max_requests=60):
     return throttle.throttle(read_raw(spark, data_dir, "api_requests"), window_seconds, max_requests)
 
 
+def replay_requests_job(spark, data_dir, window_seconds=60, max_requests=60):
+    """The status and error code that the API gives each logged request over the current tables."""
+    return answers.answer_requests(read_raw(spark, data_dir, "api_requests"), hospitals(spark, data_dir, ["state"]), window_seconds, max_requests)
+
+
 def telemetry_rollup_job(spark, data_dir, bucket_seconds=300):
     return telemetry.telemetry_rollup(read_raw(spark, data_dir, "telemetry_points"), bucket_seconds)
 

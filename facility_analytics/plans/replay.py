@@ -237,6 +237,17 @@ def hospital_snapshots(facility_feed: DataFrame) -> DataFrame:
     return winners.select("load_id", "as_of", *schemas.HOSPITAL_COLS)
 
 
+def measure_snapshots(visit_feed: DataFrame, facility_feed: DataFrame) -> DataFrame:
+    """One row per load and measure key that the load applies: its winning row, with load id and start."""
+    rest = [c for c in schemas.MEASURE_COLS if c not in ("metric_id", "facility_id", "collected_at")]
+    return _accepted_per_key_and_load(visit_feed, facility_feed).select("load_id", "as_of", "facility_id", *rest)
+
+
+def accepted_measure_count(visit_feed: DataFrame, facility_feed: DataFrame) -> int:
+    """How many measure rows the loads apply, repeated rows included."""
+    return _accepted_per_key_and_load(visit_feed, facility_feed, attrs=[]).agg(F.sum("rows")).first()[0] or 0
+
+
 def load_counts(visit_feed: DataFrame, facility_feed: DataFrame) -> DataFrame:
     """Per load: its start, the accepted hospital rows and the accepted measure rows."""
     h = accepted_hospital_rows(facility_feed).groupBy("load_id").agg(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.window import Window
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -74,6 +75,23 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], partition_
     return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in names])
 
 
+def read_csv_parts(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read ordered part files back as text, with each row's file number and position in the whole export."""
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    rows = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path).select(
+        F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_at"),
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns],
+    )
+    # One row per file; files are read whole, so their rows stand together.
+    files = rows.groupBy("_file").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    by_name = Window.orderBy("_file")
+    before = F.sum("_rows").over(by_name.rowsBetween(Window.unboundedPreceding, -1))
+    files = files.select(
+        "_file", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"), F.row_number().over(by_name).alias("part")
+    )
+    return rows.join(F.broadcast(files), "_file").select("part", (F.col("_at") + F.col("_shift")).alias("position"), *columns)
+
+
 def api_json(df: DataFrame) -> Column:
     """The row as the API encodes it: every key present, NULL as null, decimals and dates as text."""
     cols = []
