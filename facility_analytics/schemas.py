@@ -56,11 +56,8 @@ FEED_PAGES = StructType([
     StructField("body", StringType()),
 ])
 
-# A landed page body: a count and a list of flat records whose values are read as text.
-PAGE_BODY = StructType([
-    StructField("count", LongType()),
-    StructField("results", ArrayType(StructType(_strings(FEED_FIELDS)))),
-])
+# The records of a landed page, their values as text.
+PAGE_RECORDS = ArrayType(StructType(_strings(FEED_FIELDS)))
 
 RUN_EVENTS = StructType([
     StructField("log_id", LongType()),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,8 +18,41 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _json_text(value) -> str:
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, list):
+        return "[" + ",".join(map(_json_text, value)) + "]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_json_text(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def page_records(body: str | None) -> list[dict] | None:
+    """The records of a page with every field as text; None unless the body is one object with a results array.
+
+    Spark's own JSON functions rewrite numbers (1.50 becomes 1.5) and accept text after the object.
+    """
+    try:
+        # int refuses NaN and Infinity, which are not JSON.
+        page = json.loads(body or "", parse_float=_Number, parse_int=_Number, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    results = page.get("results") if isinstance(page, dict) else None
+    if not isinstance(results, list):
+        return None
+    records = (r if isinstance(r, dict) else {} for r in results)
+    return [
+        {f: v if (v := r.get(f)) is None or type(v) is str else _json_text(v) for f in schemas.FEED_FIELDS} for r in records
+    ]
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Decode page bodies once: adds ``parsed`` (NULL for an unreadable body) to the newest copy of each page.
+    """Decode page bodies once: adds ``records`` (NULL for an unreadable body) to the newest copy of each page.
 
     A page counts only in its newest fetch for (dataset, page_offset).  The choice is an aggregate
     keyed by page, so copies are resolved without a global sort.
@@ -28,11 +63,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .where(F.col("_rank") == 1)
         .drop("_rank")
     )
-    parsed = F.from_json("body", schemas.PAGE_BODY, {"mode": "PERMISSIVE"})
-    readable = (F.col("http_status") == 200) & F.col("parsed.results").isNotNull()
-    return latest.withColumn("parsed", F.when(F.col("http_status") == 200, parsed)).withColumn(
-        "readable", F.coalesce(readable, F.lit(False))
-    )
+
+    @F.pandas_udf(schemas.PAGE_RECORDS)
+    def records(bodies: pd.Series) -> pd.Series:
+        return pd.Series([page_records(b) for b in bodies], dtype=object)
+
+    # Declared nondeterministic so that a filter on the result does not parse every body again.
+    body = F.when(F.col("http_status") == 200, F.col("body"))
+    return latest.withColumn("records", records.asNondeterministic()(body)).withColumn("readable", F.col("records").isNotNull())
 
 
 def ingest_feed_pages(pages: DataFrame) -> DataFrame:
@@ -43,7 +81,7 @@ def ingest_feed_pages(pages: DataFrame) -> DataFrame:
     """
     good = parse_pages(pages).where("readable")
     rows = good.select(
-        "dataset", "load_id", "page_offset", F.posexplode("parsed.results").alias("pos", "rec")
+        "dataset", "load_id", "page_offset", F.posexplode("records").alias("pos", "rec")
     )
     return rows.select(
         "dataset",

@@ -43,13 +43,18 @@ def _load_fetcher(spec: str | None):
 
 
 def fetch_with_retries(fetch, url, offset, limit, timeout, attempts, delay):
-    """Call ``fetch`` up to ``attempts`` times, ``delay`` seconds apart; the last error is raised."""
+    """Call ``fetch`` up to ``attempts`` times, ``delay`` seconds apart; the last error is raised.
+
+    A body that was cut off is fetched again too. If it never comes whole, it is returned as it is.
+    """
     last = None
     for attempt in range(attempts):
         try:
             status, body = fetch(url, offset, limit, timeout)
             if status != 200:
                 raise IOError(f"HTTP {status} at offset {offset}")
+            if attempt + 1 < attempts:
+                json.loads(body)
             return status, body
         except Exception as exc:
             last = exc

@@ -12,7 +12,7 @@ from table_checks import sf_dir
 from facility_analytics import schemas
 from facility_analytics.operators import throttle
 from facility_analytics.plans import dashboard, jobs
-from facility_analytics.sources import paged_http
+from facility_analytics.sources import feeds, paged_http
 from facility_analytics.sources.feeds import read_raw
 
 
@@ -153,3 +153,24 @@ def test_paged_reader_short_pages_do_not_skip(spark):
 def test_paged_reader_without_count_reads_one_page(spark):
     pages, recs = _records(spark, "no_count")
     assert [r["page_offset"] for r in pages.collect()] == [0] and recs.count() == 1000
+
+
+def test_page_values_keep_their_text_and_odd_bodies_are_set_aside(spark):
+    # Bodies made up for the test; the second goes on after its object, the third is cut off.
+    bodies = [
+        '{"results": [{"facility_id": "050001", "score": 1.50, "lat": 1e3, "footnote": [1.0, {"a": null}], "phone": true}, 7]}',
+        '{"results": []} {"more": 1}', '{"results": [{"facility_id": "0', '[]', '{"results": null}', '{"results": []}',
+    ]
+    at = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    pages = spark.createDataFrame([("visits", 9, 1000 * i, at, 200, b) for i, b in enumerate(bodies)], schemas.FEED_PAGES)
+    rows = feeds.ingest_feed_pages(pages).orderBy("_seq").collect()
+    assert [(r._seq, r.facility_id, r.score, r.lat, r.footnote, r.phone, r.state) for r in rows] == [
+        (0, "050001", "1.50", "1e3", '[1.0,{"a":null}]', "true", None), (1, *[None] * 6),
+    ]
+    assert sorted(r.page_offset for r in feeds.unreadable_pages(pages).collect()) == [1000, 2000, 3000, 4000]
+
+
+def test_cut_off_page_is_fetched_again():
+    answers = iter([(200, '{"results": ['), (200, '{"results": []}')])
+    assert paged_http.fetch_with_retries(lambda *a: next(answers), "u", 0, 10, 1, 3, 0) == (200, '{"results": []}')
+    assert paged_http.fetch_with_retries(lambda *a: (200, "{"), "u", 0, 10, 1, 3, 0) == (200, "{")
