@@ -3,15 +3,17 @@
 The patterns find e-mail and IP addresses, card and phone numbers. The field then labels every other
 number and handle of the document. Its nodes are those candidates and the found spans; neighbours in
 the text are linked, and so are distant ones that repeat: the same handle, or numbers that share their
-last seven or first eight digits. Each repeat is linked to the previous one only, so a value that occurs
-n times has n links. Loopy message passing spreads the labels of certain spans along the links: a
-phone number written without its country code is found if it stands in full elsewhere.
+last seven or first eight digits. Each repeat is linked to the found span that it leads back to, so a
+value that occurs n times has n links, and no number of repeats outweighs the found span. Loopy message
+passing spreads the labels along the links: a phone number written without its country code is found,
+however often, if it stands in full elsewhere.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +37,7 @@ HANDLE = re.compile(r"[A-Za-z0-9._%+-]+")
 
 #: Log potentials. A found span keeps its label; a candidate leans to OTHER by as much as one link
 #: to a certain span outweighs, and less so than a repeat.
-CERTAIN, LEAN, NEIGHBOUR, REPEAT = 12.0, 1.5, 0.1, 4.0
+CERTAIN, LEAN, NEIGHBOUR, REPEAT = np.inf, 1.5, 0.1, 4.0
 ROUNDS = 8
 
 Span = tuple[int, int, int]  # kind (index of KINDS), start, end
@@ -105,6 +107,21 @@ def _keys(value: str, kind: int | None) -> list[str]:
     return ["." + digits] if kind == 1 else ["<" + digits[-7:]] + [">" + digits[:8]] * (len(digits) >= 12)
 
 
+def _sources(keys: list[list[str]], certain: list[int]) -> dict[str, int]:
+    """The certain node that each key leads back to, over any number of repeats; ``keys`` are the nodes' keys."""
+    holders = defaultdict(list)
+    for i, own in enumerate(keys):
+        for key in own:
+            holders[key].append(i)
+    sources, queue = {}, [(i, i) for i in certain]
+    for i, source in queue:
+        for key in keys[i]:
+            if key not in sources:
+                sources[key] = source
+                queue += [(j, source) for j in holders[key]]
+    return sources
+
+
 def label_nodes(unary: np.ndarray, links: list[tuple[int, int, float]]) -> np.ndarray:
     """Most likely label of each node by loopy max-product passing; a link rewards equal labels.
 
@@ -134,13 +151,15 @@ def all_spans(text: str, found: list[Span]) -> list[Span]:
         return found
     nodes = sorted([(a, b, kind) for kind, a, b in found] + [(a, b, None) for a, b in free], key=lambda n: n[:2])
     unary = np.zeros((len(nodes), len(KINDS) + 1))
-    links, seen = [(i, i + 1, NEIGHBOUR) for i in range(len(nodes) - 1)], {}
-    for i, (a, b, kind) in enumerate(nodes):
-        unary[i, OTHER if kind is None else kind + 1] = LEAN if kind is None else CERTAIN
-        for key in _keys(text[a:b], kind):
-            if key in seen:
-                links.append((seen[key], i, REPEAT))
-            seen[key] = i
+    links = [(i, i + 1, NEIGHBOUR) for i in range(len(nodes) - 1)]
+    keys = [_keys(text[a:b], kind) for a, b, kind in nodes]
+    sources = _sources(keys, [i for i, (_, _, kind) in enumerate(nodes) if kind is not None])
+    for i, (_, _, kind) in enumerate(nodes):
+        if kind is None:
+            unary[i, OTHER] = LEAN
+            links += [(sources[key], i, REPEAT) for key in keys[i] if key in sources]
+        else:
+            unary[i, np.arange(len(KINDS) + 1) != kind + 1] = -CERTAIN
     labels = label_nodes(unary, links)
     added = [(int(k) - 1, a, b) for (a, b, kind), k in zip(nodes, labels) if kind is None and k != OTHER]
     return sorted(found + added)

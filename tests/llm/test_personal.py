@@ -50,6 +50,17 @@ def test_repeats():
     assert "7654321" in p.masked(text, found) and "2030" not in p.masked(text, found)
 
 
+def test_many_repeats():
+    for n in (3, 10, 1000):
+        for first, short in (("+1 (555) 010-2030", "555 010 2030"), ("jo.99@mail.example", "jo.99")):
+            for text in (f"{first}; " + f"{short}; " * n, f"{short}; " * n + first):
+                found = p.all_spans(text, p.base_spans(text))
+                assert len(found) == n + 1 and short not in p.masked(text, found)
+    # The last number shares digits with the card only by way of the one before.
+    text = f"{CARD}, 453957871234567, 1234567, " + "1234567, " * 20
+    assert len(p.all_spans(text, p.base_spans(text))) == 23
+
+
 def test_documents(spark):
     texts = [None, "", "nobody", f"é {CARD}; {CARD}", "+1 (555) 010-2030 " * 3000]
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)] * 2, "doc_id long, text string, n_chars long, found string")
