@@ -5,6 +5,10 @@ import random
 from facility_analytics.llm import lines
 
 
+def cut(later, earlier, least):
+    return lines.without(later, [(a, b) for _, a, b in lines.common_passages([later], [earlier], least)])
+
+
 def test_alignment():
     rng = random.Random(1)
     for _ in range(500):
@@ -13,8 +17,38 @@ def test_alignment():
         assert all(a[i] == b[j] for i, j in pairs)
         assert all(i < x and j < y for (i, j), (x, y) in zip(pairs, pairs[1:]))
     assert lines.aligned("xabcy", "zabcw") == [(1, 1), (2, 2), (3, 3)]
-    assert lines.common_lines("xabcy", "zabcw", [1, 9, 9, 9, 1], 27) == [1, 2, 3]
-    assert lines.common_lines("xabcy", "zabcw", [1, 9, 9, 9, 1], 28) == []
+    assert cut("x\naaaaaaaa\nbbbbbbbb\ncccccccc\ny", "z\naaaaaaaa\nbbbbbbbb\ncccccccc\nw", 26) == "x\ny"
+    assert cut("x\naaaaaaaa\nbbbbbbbb\ncccccccc\ny", "z\naaaaaaaa\nbbbbbbbb\ncccccccc\nw", 27)[2:-2] == "aaaaaaaa\nbbbbbbbb\ncccccccc"
+
+
+def test_every_shared_passage_goes():
+    """Each word of a shared run of 12 characters and more is cut, with repeats and in any order."""
+    rng = random.Random(3)
+    for _ in range(2000):
+        a, b = (" ".join(rng.choices(["a", "bb", "ccc", "dddd", "eeeee", "中文"], k=rng.randint(1, 25))) for _ in range(2))
+        spans = lines.joined([(x, y) for _, x, y in lines.common_passages([a], [b], 12)])
+        edges = [i for i in range(len(a) + 1) if i in (0, len(a)) or " " in a[i - 1 : i + 1] or max(a[i - 1 : i + 1]) > "z"]
+        ends = {i for i in range(len(b) + 1) if i in (0, len(b)) or " " in b[i - 1 : i + 1] or max(b[i - 1 : i + 1]) > "z"}
+        want = set()
+        for x in edges:
+            for y in edges:
+                run = a[x:y]
+                if y - x >= 12 and run == run.strip() and any(b.startswith(run, k) and k + y - x in ends for k in ends):
+                    want |= set(range(x, y))
+        assert {i for x, y in spans for i in range(x, y)} == want, (a, b)
+
+
+def test_passages_inside_lines(spark):
+    rng = random.Random(4)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    p, q = words(55), words(55)
+    # The first document has one passage twice, and the later ones have the two in another order.
+    texts = [f"{words(30)} {p} {words(9)} {q} {words(9)} {p} {words(5)}"]
+    own = [(words(20), words(3), words(20)) for _ in range(20)]
+    texts += [f"{a} {q} {b} {p} {c}" for a, b, c in own]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rest = {r.doc_id: r.text for r in lines.drop_shared_lines(docs).collect()}
+    assert rest[0] == texts[0] and all(rest[i + 1] == " ".join(o) for i, o in enumerate(own[:20]))
 
 
 def test_documents(spark):
@@ -39,3 +73,11 @@ def test_documents(spark):
             # The blank line after the passage belongs to the block.
             assert r.text == f"{own[2 * r.doc_id]}\n{own[2 * r.doc_id + 1]}"
     assert lines.drop_shared_lines(docs.limit(0)).count() == 0
+
+
+def test_white_space():
+    assert lines.without("a\n\nPP\n    b", [(3, 5)]) == "a\n\n    b"
+    assert lines.without("a PP\n\nb", [(2, 4)]) == "a\n\nb"
+    assert lines.without("a PP b", [(2, 4)]) == "a b"
+    assert lines.without("PP b PP", [(0, 2), (5, 7)]) == "b"
+    assert lines.without(" a ", []) == " a "
