@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -148,11 +150,14 @@ def export_measures_by_state(spark: SparkSession, joined: DataFrame, path: str)
 
 
 def export_states_csv(spark: SparkSession, hospitals: DataFrame, path: str) -> DataFrame:
-    """The state summary as a five-column CSV; falls back to the top 20 states if it cannot be built."""
+    """The state summary as a five-column CSV; the top 20 states if ``hospitals`` lacks columns for it.
+
+    Any other error, such as a failed job, stops the export.
+    """
     try:
         rows = summaries.state_summary(hospitals).select(*STATES_CSV_COLS)
-        rows.limit(1).count()
-    except Exception:
+    except AnalysisException:
+        logging.getLogger(__name__).warning("No state summary; exporting the top 20 states", exc_info=True)
         rows = summaries.top_states(hospitals, 20).select(
             "state", F.col("hospitals").alias("total_hospitals"), "avg_rating",
             F.lit(None).cast("string").alias("with_emergency"), F.lit(None).cast("string").alias("top_rated_count"),

@@ -8,12 +8,15 @@ import json
 import tempfile
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
 from table_checks import sf_dir
 from facility_analytics import schemas
 from facility_analytics.operators import throttle
 from facility_analytics.plans import dashboard, jobs
 from facility_analytics.sources import feeds, paged_http
 from facility_analytics.sources.feeds import read_raw
+from facility_analytics.sources.store import new_store_root
 
 
 def brute_force(rows, window_us, max_requests):
@@ -174,3 +177,17 @@ def test_cut_off_page_is_fetched_again():
     answers = iter([(200, '{"results": ['), (200, '{"results": []}')])
     assert paged_http.fetch_with_retries(lambda *a: next(answers), "u", 0, 10, 1, 3, 0) == (200, '{"results": []}')
     assert paged_http.fetch_with_retries(lambda *a: (200, "{"), "u", 0, 10, 1, 3, 0) == (200, "{")
+
+
+def test_states_export_stops_when_a_job_fails(spark, monkeypatch):
+    rows = spark.range(30).selectExpr("concat('S', id) state", "'Y' emergency_services", "cast(5 as int) overall_rating")
+    assert dashboard.export_states_csv(spark, rows, new_store_root(spark, "states-csv")).count() == 30
+    # Without the column for the summary, the top 20 are left.
+    assert dashboard.export_states_csv(spark, rows.drop("emergency_services"), new_store_root(spark, "states-csv")).count() == 20
+
+    def lost(hospitals):
+        raise RuntimeError("executors lost")
+
+    monkeypatch.setattr(dashboard.summaries, "state_summary", lost)
+    with pytest.raises(RuntimeError, match="executors lost"):
+        dashboard.export_states_csv(spark, rows, new_store_root(spark, "states-csv"))
