@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from facility_analytics.llm import digest, lines, packing, personal, pieces, quality, simhash, toxicity, urls
+from facility_analytics.llm import digest, lines, merges, packing, personal, pieces, quality, simhash, toxicity, urls, whitening
 
 #: Shingle length and greatest bit distance of near-duplicates.
 SHINGLE_WORDS, MAX_BITS = 4, 4
@@ -72,6 +72,18 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level token ids, and the digest of what they decode to."""
+    file = tokenizer_file("byte_bpe_50k.json")
+    rows = merges.decode_texts(merges.encode_texts(_documents(spark, data_dir).select("doc_id", "text"), file), file)
+    return rows.select(
+        "doc_id",
+        F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality facts and verdict for every document."""
     return quality.judge(_documents(spark, data_dir))
@@ -101,3 +113,8 @@ def lines_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     size = F.coalesce(F.char_length("text"), F.lit(0)).alias("before")
     rest = lines.drop_shared_lines(docs.select("doc_id", "text", size))
     return rest.select("doc_id", "text", (F.col("before") - F.coalesce(F.char_length("text"), F.lit(0))).alias("removed_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its table's first eight components, scaled to a variance of 1."""
+    return whitening.per_component(whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet")))
