@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Different words of a batch that are indexed together; more are done in turns.
-WORDS_AT_ONCE = 400_000
+WORDS_AT_ONCE = 150_000
+#: Tokens whose pairs are looked up at once.
+SLICE = 1 << 19
 #: How byte-level tokenizers cut a text into words.
 WORD = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 #: Stand for the border between two words, and for a place that was joined to the one before.
@@ -56,7 +58,7 @@ class PairMerges:
         self.size = max(ids.values()) + 1
         codes = self.left * self.size + self.right
         order = np.argsort(codes)
-        self.codes, self.ranks = np.append(codes[order], np.iinfo(np.int64).max), np.append(ranks[order], -1)
+        self.codes, self.ranks = np.append(codes[order], np.iinfo(np.int64).max), np.append(ranks[order], -1).astype(np.int32)
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
         self.text_of = {i: bytes(letters[c] for c in token) for token, i in ids.items() if token not in self.added}
@@ -73,7 +75,7 @@ class PairMerges:
         """Rank of the merge that joins each pair, -1 where there is none."""
         codes = np.where((left >= 0) & (right >= 0), left.astype(np.int64) * self.size + right, -1)
         found = np.searchsorted(self.codes, codes)
-        return np.where(self.codes[found] == codes, self.ranks[found], -1)
+        return np.where(self.codes[found] == codes, self.ranks[found], np.int32(-1))
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word, as little-endian unsigned 32-bit integers."""
@@ -85,9 +87,13 @@ class PairMerges:
         token[inside] = self.byte_ids[text]
         after, before = np.arange(1, len(token) + 1, dtype=np.int32), np.arange(-1, len(token) - 1, dtype=np.int32)
 
-        ranks = self.rank(token[:-1], token[1:])
-        places = np.argsort(ranks, kind="stable").astype(np.int32)
+        # In slices, as whole pairs take several times the room of the tokens.
+        cuts = range(0, len(token) - 1, SLICE)
+        ranks = np.concatenate([self.rank(token[:-1][i : i + SLICE], token[1:][i : i + SLICE]) for i in cuts])
+        places = np.flatnonzero(ranks >= 0).astype(np.int32)
+        places = places[np.argsort(ranks[places], kind="stable")]
         starts = np.searchsorted(ranks[places], np.arange(len(self.whole) + 1))
+        del ranks
         arisen: dict[int, list[int]] = defaultdict(list)
         for rank, (left, right, whole) in enumerate(zip(self.left.tolist(), self.right.tolist(), self.whole.tolist())):
             at = places[starts[rank] : starts[rank + 1]]
