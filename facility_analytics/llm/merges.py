@@ -11,20 +11,22 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain, count, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 #: Different words of a batch that are indexed together; more are done in turns.
 WORDS_AT_ONCE = 150_000
 #: Tokens whose pairs are looked up at once.
 SLICE = 1 << 19
+#: Texts of a batch that are held as Python strings at once.
+ROWS_AT_ONCE = 1000
 #: How byte-level tokenizers cut a text into words.
 WORD = regex.compile(r" ?\p{L}++| ?\p{N}++|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 #: Stand for the border between two words, and for a place that was joined to the one before.
@@ -132,6 +134,9 @@ class PairMerges:
         out, waiting = [], []
 
         def write() -> None:
+            if not numbers:
+                out.extend(b"" for _ in waiting)
+                return
             known = self.merge([w.encode() for w in numbers if isinstance(w, str)])
             at = iter(known)
             ids = [next(at) if isinstance(w, str) else self.added[w.decode()].to_bytes(4, "little") for w in numbers]
@@ -157,26 +162,29 @@ def merges_for(tokenizer_file: str) -> PairMerges:
     return PairMerges(tokenizer_file)
 
 
+def _with_column(docs: DataFrame, source: str, name: str, kind: str, fill: Callable[[Iterable], Iterable]) -> DataFrame:
+    """``docs`` and a column made from another, both read and written in slices of a batch."""
+    docs = docs.drop(name)
+    kinds = {"binary": (BinaryType(), pa.binary()), "string": (StringType(), pa.string())}
+
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slices = [batch.slice(at, ROWS_AT_ONCE) for at in range(0, batch.num_rows, ROWS_AT_ONCE)]
+            values = iter(fill(value for part in slices for value in part.column(source).to_pylist()))
+            for part in slices:
+                yield part.append_column(name, pa.array(islice(values, len(part)), kinds[kind][1]))
+
+    return docs.mapInArrow(filled, StructType([*docs.schema.fields, StructField(name, kinds[kind][0])]))
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with the token ids of its column text in ``token_ids``; null and empty texts have none.
 
     Other columns stay as they are; one of that name is replaced.
     """
-
-    @F.pandas_udf("binary")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series(merges_for(tokenizer_file).encode(t or "" for t in texts), dtype=object)
-
-    # Declared nondeterministic so that ids read twice are computed once.
-    return docs.withColumn("token_ids", encoded.asNondeterministic()("text"))
+    return _with_column(docs, "text", "token_ids", "binary", lambda texts: merges_for(tokenizer_file).encode(t or "" for t in texts))
 
 
 def decode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``docs`` with the text of its column token_ids in ``decoded``; null ids give an empty text."""
-
-    @F.pandas_udf("string")
-    def decoded(ids: pd.Series) -> pd.Series:
-        merges = merges_for(tokenizer_file)
-        return pd.Series([merges.decode(i or b"") for i in ids], dtype=object)
-
-    return docs.withColumn("decoded", decoded("token_ids"))
+    return _with_column(docs, "token_ids", "decoded", "string", lambda ids: (merges_for(tokenizer_file).decode(i or b"") for i in ids))

@@ -53,8 +53,6 @@ def test_columns(spark, library):
     rows = [(i, t, "kept") for i, t in enumerate([None, *ODD, "one two", "one two"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     got = merges.decode_texts(merges.encode_texts(docs, FILE), FILE)
-    # The encoder runs once although its ids are read twice.
-    assert got.select("token_ids", "decoded")._jdf.queryExecution().executedPlan().toString().count("encoded(text") == 1
     got = got.collect()
     assert len(got) == len(rows)
     for r in got:
