@@ -6,6 +6,8 @@ writes it to a new location and publishes it (see :mod:`facility_analytics.sourc
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -65,42 +67,14 @@ def upsert_hospitals(target: DataFrame, winners: DataFrame, as_of: Column, key:
     return kept.unionByName(stamped.select(*target.columns))
 
 
-def merge_by_key(target: DataFrame, batch: DataFrame, key: list[str], attrs: list[str],
-                 stamp_col: str, as_of: Column, id_col: str, new_ids: DataFrame,
-                 null_safe: bool = True) -> DataFrame:
-    """Merge one row per key into ``target``: matched keys take the batch attributes and stamp
-    and keep their id; unmatched batch keys come from ``new_ids`` (the caller numbered them).
+def with_ids(batch: DataFrame, target: DataFrame, key: list[str], id_col: str) -> DataFrame:
+    """The batch with the id that ``target`` has for each key, null for a new key.
 
-    The key match is NULL-safe by default, so a missing period end matches a missing period end.
+    The key match is NULL-safe, so a missing period end matches a missing period end.
     """
-    t = target.alias("t")
-    s = batch.alias("s")
-    cond = None
-    for k in key:
-        eq = F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) if null_safe else F.col(f"t.{k}") == F.col(f"s.{k}")
-        cond = eq if cond is None else cond & eq
-    matched = t.join(s, cond, "inner").select(
-        F.col(f"t.{id_col}").alias(id_col),
-        *[F.col(f"t.{k}").alias(k) for k in key],
-        *[F.col(f"s.{a}").alias(a) for a in attrs],
-        as_of.alias(stamp_col),
-    )
-    untouched = t.join(s, cond, "left_anti")
-    columns = target.columns
-    return (
-        untouched.select(*columns)
-        .unionByName(matched.select(*columns))
-        .unionByName(new_ids.withColumn(stamp_col, as_of).select(*columns))
-    )
-
-
-def new_keys(target: DataFrame, batch: DataFrame, key: list[str], null_safe: bool = True) -> DataFrame:
-    """The batch rows whose key is not in ``target``."""
-    cond = None
-    for k in key:
-        eq = batch[k].eqNullSafe(target[k]) if null_safe else batch[k] == target[k]
-        cond = eq if cond is None else cond & eq
-    return batch.join(target, cond, "left_anti")
+    ids = target.select(*(F.col(k).alias(f"_{k}") for k in key), id_col)
+    same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key))
+    return batch.join(ids, same, "left").drop(*(f"_{k}" for k in key))
 
 
 def upsert_changed(target: DataFrame, winners: DataFrame, watch: list[str], as_of: Column,

@@ -410,12 +410,13 @@ def load_landed_pages_job(spark, data_dir):
     store = TableStore(spark, new_store_root(spark, "facility-store"))
     fac, vis = facility_feed(spark, data_dir), visit_feed(spark, data_dir)
     last = fac.agg(F.max("load_id")).first()[0] or 0
-    store.write("hospitals", last, replay.current_hospitals(fac))
-    store.write("measures", last, replay.current_measures(vis, fac))
+    runner = LoadRunner(spark, store)
+    runner.hospital_table.replace(last, replay.current_hospitals(fac))
+    measures = replay.current_measures(vis, fac).checkpoint()
+    runner.measure_table.replace(last, measures, last_id=measures.count())
     pages = read_raw(spark, data_dir, "feed_pages")
     store.append("unreadable_pages", feeds.unreadable_pages(pages))
     page_h, page_v = feeds.pages_as_feeds(pages)
-    runner = LoadRunner(spark, store)
     runner.run_all(page_h, page_v)
     return runner.measures()
 

@@ -2,9 +2,10 @@
 
 A load logs a start event, runs the hospital phase (clean, quarantine, last row per id, upsert,
 publish), then the measure phase (clean, orphan test against the hospitals just published,
-quarantine, last row per key, merge, publish), and logs an end event.  Each phase ends in one
-write of a new table version, so a failed phase leaves the previous version readable and a rerun
-of the load starts again from the versions older than the load.
+quarantine, last row per key, merge, publish), and logs an end event.  Each phase is published as a
+whole when all its writes are done, so a failed phase leaves the previous version readable and a rerun
+of the load starts again from the versions older than the load.  Both tables lie in hash buckets of
+the facility id, and a phase reads and rewrites only the buckets that its rows touch.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from facility_analytics.operators.upsert import (
     append_snapshot,
     assign_ids,
     latest_per_key,
-    merge_by_key,
-    new_keys,
     upsert_changed,
     upsert_hospitals,
+    with_ids,
 )
+from facility_analytics.sources.buckets import BUCKETS, BucketedTable
 from facility_analytics.sources.store import TableStore
 
 QUARANTINE = StructType([
@@ -79,7 +80,7 @@ class LoadRunner:
 
     def __init__(self, spark: SparkSession, store: TableStore, strict: bool = False,
                  hospital_mode: str = "overwrite", keep_history: bool = False, with_measures: bool = True,
-                 count_range=None):
+                 count_range=None, buckets: int = BUCKETS):
         self.spark = spark
         self.store = store
         self.strict = strict
@@ -88,6 +89,10 @@ class LoadRunner:
         self.with_measures = with_measures
         self.count_range = count_range
         self._last_log_id: int | None = None
+        self.hospital_table = BucketedTable(store, "hospitals", schemas.HOSPITALS, "facility_id", ["state", "facility_name"], buckets)
+        self.measure_table = BucketedTable(
+            store, "measures", schemas.MEASURES, "facility_id", ["facility_id", "measure_id", "collected_at"], buckets
+        )
 
     # audit events -----------------------------------------------------------------------------
 
@@ -110,7 +115,7 @@ class LoadRunner:
 
     def completed_at(self, load_id: int) -> datetime | None:
         """When the load's last phase was published, or None."""
-        return self.store.published_at("measures" if self.with_measures else "hospitals", load_id)
+        return (self.measure_table if self.with_measures else self.hospital_table).published_at(load_id)
 
     # phases ------------------------------------------------------------------------------------
 
@@ -132,10 +137,9 @@ class LoadRunner:
         accepted = cleaned.where(~no_name)
         seen = Observation(f"hospitals_{load_id}")
         accepted = accepted.observe(seen, F.count(F.lit(1)).alias("rows"))
-        winners = latest_per_key(accepted, ["facility_id"], schemas.HOSPITAL_ATTRS)
-        if self.keep_history or self.hospital_mode == "changed":
-            winners = winners.checkpoint(eager=True)
-        target = self.store.read("hospitals", schemas.HOSPITALS, before=load_id)
+        winners = latest_per_key(accepted, ["facility_id"], schemas.HOSPITAL_ATTRS).checkpoint(eager=True)
+        touched = self.hospital_table.touched_by(winners)
+        target = self.hospital_table.read(touched, before=load_id)
         stamp = ntz_literal(as_of)
         if self.hospital_mode == "changed":
             table, labelled = upsert_changed(target, winners, WATCHED, stamp)
@@ -145,11 +149,10 @@ class LoadRunner:
                 F.lit(load_id).cast("bigint").alias("load_id"), "action",
                 F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
             )
-            self.store.write("hospitals", load_id, table, range_by=["state"], sort_by=["state", "facility_name"])
             self.store.put_part("hospital_changes", load_id, counts.coalesce(1))
         else:
             table = upsert_hospitals(target, winners, stamp)
-            self.store.write("hospitals", load_id, table, range_by=["state"], sort_by=["state", "facility_name"])
+        self.hospital_table.replace(load_id, table, touched, before=load_id)
         if self.keep_history:
             add = append_snapshot(None, winners, load_id, stamp)
             self.store.put_part("hospital_history", load_id, add.select(*HISTORY.fieldNames()))
@@ -157,7 +160,7 @@ class LoadRunner:
 
     def _measure_phase(self, load_id: int, as_of: datetime, raw: DataFrame) -> int:
         cleaned = cleaning.clean_measures(raw, count_range=self.count_range, flag_score_range=True)
-        known = self.store.read("hospitals", schemas.HOSPITALS, before=load_id + 1).select("facility_id", F.lit(True).alias("_known"))
+        known = self.hospital_table.read(before=load_id + 1).select("facility_id", F.lit(True).alias("_known"))
         # Cleaned and judged once, then stored: orphans, quarantine and accepted rows all read it.
         rows = (
             cleaned.join(known, "facility_id", "left")
@@ -181,18 +184,17 @@ class LoadRunner:
         batch = latest_per_key(
             accepted, schemas.MEASURE_KEY, schemas.MEASURE_ATTRS, extra={"first_seq": F.min("_seq")}
         ).checkpoint(eager=True)
-        target = self.store.read("measures", schemas.MEASURES, before=load_id)
-        base = target.agg(F.max("metric_id")).first()[0] or 0
-        # Both inputs are stored (the checkpointed batch and the published table), so the new keys
-        # are recomputed for the range sizes instead of being checkpointed again.
-        fresh = assign_ids(new_keys(target, batch, schemas.MEASURE_KEY), "first_seq", base=base, materialize=False)
-        stamp = ntz_literal(as_of)
-        merged = merge_by_key(
-            target, batch, schemas.MEASURE_KEY, schemas.MEASURE_ATTRS, "collected_at", stamp, "metric_id",
-            fresh.select("metric_id", *schemas.MEASURE_KEY, *schemas.MEASURE_ATTRS),
-        )
-        self.store.write("measures", load_id, merged, range_by=["facility_id"],
-                         sort_by=["facility_id", "measure_id", "collected_at"])
+        touched = self.measure_table.touched_by(batch)
+        target = self.measure_table.read(touched, before=load_id)
+        batch = with_ids(batch, target, schemas.MEASURE_KEY, "metric_id").checkpoint(eager=True)
+        unknown = F.col("metric_id").isNull()
+        base, added = self.measure_table.last_id(before=load_id), batch.where(unknown).count()
+        fresh = assign_ids(batch.where(unknown).drop("metric_id"), "first_seq", base=base, materialize=False)
+        known = batch.where(~unknown)
+        applied = known.unionByName(fresh).withColumn("collected_at", ntz_literal(as_of))
+        kept = target.join(known.select("metric_id"), "metric_id", "left_anti")
+        table = kept.unionByName(applied.select(*schemas.MEASURES.fieldNames()))
+        self.measure_table.replace(load_id, table, touched, last_id=base + added, before=load_id)
         return int(seen.get["rows"])
 
     # one load ------------------------------------------------------------------------------------
@@ -204,10 +206,12 @@ class LoadRunner:
         self._event(log_id, "start", start, "RUNNING")
         result = LoadResult(log_id=log_id, load_id=load_id, status="RUNNING")
         try:
-            result.hospitals_loaded = self._hospital_phase(load_id, as_of, hospital_rows)
+            with self.store.published_together():
+                result.hospitals_loaded = self._hospital_phase(load_id, as_of, hospital_rows)
             result.phases.append("hospitals")
             if self.with_measures and visit_rows is not None:
-                result.metrics_loaded = self._measure_phase(load_id, as_of, visit_rows)
+                with self.store.published_together():
+                    result.metrics_loaded = self._measure_phase(load_id, as_of, visit_rows)
                 result.phases.append("measures")
         except Exception as exc:
             message = "".join(traceback.format_exception_only(type(exc), exc))[: runlog.ERROR_MESSAGE_MAX]
@@ -255,10 +259,10 @@ class LoadRunner:
     # published tables -----------------------------------------------------------------------------
 
     def hospitals(self) -> DataFrame:
-        return self.store.read("hospitals", schemas.HOSPITALS)
+        return self.hospital_table.read()
 
     def measures(self) -> DataFrame:
-        return self.store.read("measures", schemas.MEASURES)
+        return self.measure_table.read()
 
     def quarantine(self) -> DataFrame:
         parts = [self.store.read_parts(f"quarantined_{rows}", QUARANTINE) for rows in ("hospitals", "measures")]

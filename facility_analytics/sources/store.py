@@ -9,6 +9,8 @@ nothing is deleted.  One writer per store is assumed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.manifest_path = _join(self.root, "_manifest")
         self._versions: list[tuple[str, int, str, datetime]] | None = None
+        self._waiting: list[tuple[str, int, str, datetime]] | None = None
 
     def _manifest_rows(self) -> list[tuple[str, int, str, datetime]]:
         """The manifest, read once (one small row per published version) and then kept current.
@@ -81,6 +84,10 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(latest[1])
 
+    def new_path(self, table: str, version: int) -> str:
+        """A folder that no version has used."""
+        return _join(self.root, table, f"v{version:08d}-{uuid.uuid4().hex[:12]}")
+
     def write(self, table: str, version: int, df: DataFrame, partition_by: list[str] | None = None,
               sort_by: list[str] | None = None, range_by: list[str] | None = None) -> str:
         """Write a new version and publish it; returns its path.
@@ -88,7 +95,7 @@ class TableStore:
         ``range_by`` range-partitions the rows and ``sort_by`` sorts each file, so Parquet min/max
         statistics let lookups by those columns skip most row groups.
         """
-        path = _join(self.root, table, f"v{version:08d}-{uuid.uuid4().hex[:12]}")
+        path = self.new_path(table, version)
         out = df
         if range_by:
             out = out.repartitionByRange(*range_by)
@@ -104,9 +111,30 @@ class TableStore:
     def _publish(self, table: str, version: int, path: str) -> None:
         rows = self._manifest_rows()
         row = (table, int(version), path, datetime.now(timezone.utc).replace(tzinfo=None))
-        self.spark.createDataFrame([row], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
+        if self._waiting is None:
+            self._append_to_manifest([row])
+        else:
+            self._waiting.append(row)
         rows.append(row)
 
+    def _append_to_manifest(self, rows: list[tuple[str, int, str, datetime]]) -> None:
+        self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    @contextmanager
+    def published_together(self) -> Iterator[None]:
+        """Publish all versions written inside at once, or none if something fails."""
+        before = list(self._manifest_rows())
+        self._waiting = []
+        try:
+            yield
+            if self._waiting:
+                self._append_to_manifest(self._waiting)
+        except BaseException:
+            self._versions = before
+            raise
+        finally:
+            self._waiting = None
+
     def published_at(self, table: str, version: int) -> datetime | None:
         """When the version was last published, or None."""
         return max((p.replace(tzinfo=None) for t, v, _, p in self._manifest_rows() if (t, v) == (table, version)), default=None)

@@ -4,42 +4,49 @@ Both feeds are read as file streams and unioned.  Each micro-batch is reduced to
 order-independent state the batch replay uses (per facility: latest row and first load; per
 measure key and load: latest row and first arrival) and merged into the stored state by the same
 aggregate.  The merge is idempotent, so a replayed batch changes nothing, and it does not depend on
-how rows are split into batches.  After each batch the hospitals and measures tables are rebuilt
-from the state and published as new versions.
+how rows are split into batches.  The state lies in hash buckets of the facility id, and a micro-batch
+reads and rewrites only the buckets of its own facilities.  Which measure rows count, and their ids,
+follow from the state when the tables are read: a hospital that arrives late changes both.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facility_analytics import schemas
 from facility_analytics.plans import replay
+from facility_analytics.sources.buckets import BUCKETS, BucketedTable
 from facility_analytics.sources.store import TableStore
 
 
+def state_tables(spark: SparkSession, store: TableStore, buckets: int = BUCKETS) -> tuple[BucketedTable, BucketedTable]:
+    """The stored state of the hospitals and of the measures."""
+    no_hospitals = replay.hospital_state(spark.createDataFrame([], schemas.FACILITY_FEED))
+    no_measures = replay.measure_state(spark.createDataFrame([], schemas.VISIT_FEED)).drop("rows")
+    return (
+        BucketedTable(store, "hospital_state", no_hospitals.schema, "facility_id", ["state", "facility_name"], buckets),
+        BucketedTable(store, "measure_state", no_measures.schema, "facility_id", schemas.MEASURE_KEY, buckets),
+    )
+
+
+def merge_touched(table: BucketedTable, batch_id: int, new: DataFrame, merge: Callable[..., DataFrame]) -> None:
+    """Merge state rows into the buckets that they belong to."""
+    new = new.checkpoint()
+    if touched := table.touched_by(new):
+        table.replace(batch_id, merge(table.read(touched), new), touched)
+
 
-def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of feed rows into the stored state and publish the tables."""
-    batch = batch.persist()
+def apply_batch(spark: SparkSession, store: TableStore, batch: DataFrame, batch_id: int, buckets: int = BUCKETS) -> None:
+    """Merge one micro-batch of feed rows into the stored state."""
     facilities = batch.where(F.col("dataset") == "facilities").select(*schemas.FACILITY_FEED.fieldNames())
     visits = batch.where(F.col("dataset") == "visits").select(*schemas.VISIT_FEED.fieldNames())
-    new_h = replay.hospital_state(facilities)
-    new_m = replay.measure_state(visits).drop("rows")
-    old_h = store.read("hospital_state", new_h.schema)
-    old_m = store.read("measure_state", new_m.schema)
-    h_state = replay.merge_hospital_state(old_h, new_h)
-    m_state = replay.merge_measure_state(old_m, new_m)
-    store.write("hospital_state", batch_id, h_state)
-    store.write("measure_state", batch_id, m_state)
-    h_state = store.read("hospital_state", new_h.schema)
-    m_state = store.read("measure_state", new_m.schema)
-    firsts = h_state.select("facility_id", "first_load")
-    store.write("hospitals", batch_id, replay.hospitals_from_state(h_state),
-                range_by=["state"], sort_by=["state", "facility_name"])
-    store.write("measures", batch_id, replay.measures_from_state(replay.accepted_state(m_state, firsts)),
-                range_by=["facility_id"], sort_by=["facility_id", "measure_id", "collected_at"])
-    batch.unpersist()
+    hospitals, measures = state_tables(spark, store, buckets)
+    with store.published_together():
+        merge_touched(hospitals, batch_id, replay.hospital_state(facilities), replay.merge_hospital_state)
+        merge_touched(measures, batch_id, replay.measure_state(visits).drop("rows"), replay.merge_measure_state)
 
 
 def feed_stream(spark: SparkSession, facility_landing: str, visit_landing: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -80,6 +87,7 @@ def incremental_load(spark: SparkSession, facility_landing: str, visit_landing:
 
 
 def published_tables(spark: SparkSession, store_root: str) -> tuple[DataFrame, DataFrame]:
-    """The hospitals and measures tables the stream last published."""
-    store = TableStore(spark, store_root)
-    return store.read("hospitals", schemas.HOSPITALS), store.read("measures", schemas.MEASURES)
+    """The hospitals and measures tables as of the last micro-batch."""
+    hospitals, measures = (table.read() for table in state_tables(spark, TableStore(spark, store_root)))
+    accepted = replay.accepted_state(measures, hospitals.select("facility_id", "first_load"))
+    return replay.hospitals_from_state(hospitals), replay.measures_from_state(accepted)
