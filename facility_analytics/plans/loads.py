@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructField, StructType
 
 from facility_analytics import schemas
 from facility_analytics.functions.rules import ntz_literal
@@ -51,6 +51,8 @@ CHANGES = StructType([
     StructField("rows", LongType()),
 ])
 
+BY_MEASURE = StructType([*schemas.MEASURES.fields, StructField("collected_on", DateType())])
+
 WATCHED = ["facility_name", "overall_rating", "emergency_services"]
 
 
@@ -89,7 +91,9 @@ class LoadRunner:
         self.with_measures = with_measures
         self.count_range = count_range
         self._last_log_id: int | None = None
-        self.hospital_table = BucketedTable(store, "hospitals", schemas.HOSPITALS, "facility_id", ["state", "facility_name"], buckets)
+        self.hospital_table = BucketedTable(
+            store, "hospitals", schemas.HOSPITALS, "facility_id", ["state", "facility_name"], buckets, find_by=["facility_name"]
+        )
         self.measure_table = BucketedTable(
             store, "measures", schemas.MEASURES, "facility_id", ["facility_id", "measure_id", "collected_at"], buckets
         )
@@ -254,8 +258,20 @@ class LoadRunner:
                 results.append(LoadResult(log_id=-1, load_id=load_id, status="FAILED", error=str(exc)))
                 if not continue_on_failure:
                     raise
+        if self.with_measures and any(r.status == "SUCCESS" for r in results):
+            self.publish_by_measure(int(schedule[-1]["load_id"]))
         return results
 
+    def publish_by_measure(self, version: int) -> None:
+        """A second copy of the measures for lookups by measure, score and collection time.
+
+        The table itself is laid out by facility, and every facility has most measures. Collection dates have a
+        folder each, as Spark does not compare timestamps without a zone with a file's statistics.
+        """
+        order = ["collected_on", "measure_id", "score"]
+        rows = self.measures().withColumn("collected_on", F.to_date("collected_at"))
+        self.store.write("measures_by_measure", version, rows, partition_by=order[:1], range_by=order, sort_by=order)
+
     # published tables -----------------------------------------------------------------------------
 
     def hospitals(self) -> DataFrame:
@@ -264,6 +280,13 @@ class LoadRunner:
     def measures(self) -> DataFrame:
         return self.measure_table.read()
 
+    def measures_by_measure(self, since: datetime | None = None) -> DataFrame:
+        """The measures as of the last run of loads (collected at ``since`` or later), sorted by measure and score."""
+        rows = self.store.read("measures_by_measure", BY_MEASURE)
+        if since is not None:
+            rows = rows.where((F.col("collected_on") >= F.lit(since.date())) & (F.col("collected_at") >= ntz_literal(since)))
+        return rows.drop("collected_on")
+
     def quarantine(self) -> DataFrame:
         parts = [self.store.read_parts(f"quarantined_{rows}", QUARANTINE) for rows in ("hospitals", "measures")]
         return parts[0].unionByName(parts[1])

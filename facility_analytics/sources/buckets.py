@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from facility_analytics.sources.store import TableStore
 
 #: Buckets of a new table. Best so many that one holds about a gigabyte.
-BUCKETS = 32
+BUCKETS = 16
 
 PLACES = StructType([
     StructField("bucket", IntegerType()),
@@ -29,13 +29,18 @@ class BucketedTable:
     """A table of a :class:`TableStore` in hash buckets of ``key``.
 
     All buckets are sorted by ``sort_by``, so lookups by its first columns skip most pages of a file.
-    Tables with the same key and number of buckets keep a key in the same bucket.
+    Tables with the same key and number of buckets keep a key in the same bucket. With ``span`` the key is a time,
+    and each bucket holds so many seconds. Files without a value of a ``find_by`` column are skipped by Bloom filters.
     """
 
-    def __init__(self, store: TableStore, name: str, schema: StructType, key: str, sort_by: list[str], buckets: int = BUCKETS):
+    def __init__(self, store: TableStore, name: str, schema: StructType, key: str, sort_by: list[str], buckets: int = BUCKETS,
+                 span: int | None = None, find_by: list[str] | None = None):
         self.store, self.name, self.schema, self.key, self.sort_by, self.buckets = store, name, schema, key, sort_by, buckets
+        self.span, self.find_by = span, find_by or []
 
     def bucket(self) -> Column:
+        if self.span:
+            return F.floor(F.unix_seconds(self.key) / self.span).cast("int")
         return F.pmod(F.hash(self.key), F.lit(self.buckets)).cast("int")
 
     def touched_by(self, rows: DataFrame) -> list[int]:
@@ -72,7 +77,7 @@ class BucketedTable:
         # By range, so that several tasks share a large bucket.
         rows = rows.repartitionByRange("bucket", *self.sort_by).sortWithinPartitions("bucket", *self.sort_by)
         path = self.store.new_path(self.name, version)
-        rows.write.partitionBy("bucket").parquet(path)
+        rows.write.options(**{f"parquet.bloom.filter.enabled#{c}": "true" for c in self.find_by}).partitionBy("bucket").parquet(path)
         written = self.store.spark.read.schema("bucket int").parquet(path).distinct().collect()
         places = kept | {w.bucket: f"{path}/bucket={w.bucket}" for w in written}
         table = [(b, place, last_id) for b, place in sorted(places.items())]

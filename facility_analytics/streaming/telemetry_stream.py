@@ -1,37 +1,51 @@
 """The telemetry rollup and its alerts, kept up to date as points are ingested.
 
-Points are de-duplicated and rolled up by Spark's streaming state (no watermark: every point
-counts, however late).  Each micro-batch's updated buckets are appended to the rollup table with
-the batch id; the current rollup is the latest row of each bucket.  Alerts are evaluated on the
-updated buckets and appended the same way, so an alert on a bucket that later stops breaking its
-rule is superseded by the bucket's newer (empty) evaluation.
+Every point counts once, however late it comes or often it is delivered, so none may be forgotten. They are kept
+in a stored table, cut by the hour of their bucket, and not in the stream's state. A micro-batch reads and
+rewrites only the hours of its own points, and rolls only those up again. A batch that is delivered again
+changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampType
 
 from facility_analytics import schemas
 from facility_analytics.operators import telemetry
-from facility_analytics.operators.upsert import latest_per_key
+from facility_analytics.sources.buckets import BucketedTable
 from facility_analytics.sources.store import TableStore
 
+HOUR = 3600
 
-def rollup_stream(points: DataFrame, bucket_seconds: int = 300) -> DataFrame:
-    """Streaming rollup of counted, de-duplicated points (update output mode)."""
-    pts = telemetry.counted_points(points, bucket_seconds)
-    distinct = pts.dropDuplicates(["ts", "resource", "metric", "value", "bucket_start"])
-    return distinct.groupBy("resource", "bucket_start").agg(*telemetry.rollup_aggregates())
+POINTS = StructType([
+    StructField("ts", TimestampType()),
+    StructField("resource", StringType()),
+    StructField("metric", StringType()),
+    StructField("value", DoubleType()),
+    StructField("bucket_start", TimestampType()),
+])
+ROLLUP = StructType([
+    StructField("resource", StringType()),
+    StructField("bucket_start", TimestampType()),
+    *(StructField(metric, DoubleType()) for metric, _ in telemetry.METRICS),
+])
+
+
+def _table(store: TableStore, name: str, schema: StructType) -> BucketedTable:
+    return BucketedTable(store, name, schema, "bucket_start", ["resource", "bucket_start"], span=HOUR)
 
 
-def _write_batch(store: TableStore, updated: DataFrame, batch_id: int) -> None:
-    updated = updated.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-    store.append("rollup_updates", updated)
-    alerts = telemetry.threshold_alerts(updated).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    store.append("alert_updates", alerts)
-    updated.unpersist()
+def apply_batch(store: TableStore, points: DataFrame, batch_id: int, bucket_seconds: int = 300) -> list[int]:
+    """Add a micro-batch's points and roll up the hours that they fall in, which are returned."""
+    kept, rollup = _table(store, "points", POINTS), _table(store, "rollup", ROLLUP)
+    new = telemetry.counted_points(points, bucket_seconds).checkpoint()
+    if hours := kept.touched_by(new):
+        with store.published_together():
+            kept.replace(batch_id, kept.read(hours).unionByName(new).distinct(), hours)
+            rolled = kept.read(hours).groupBy("resource", "bucket_start").agg(*telemetry.rollup_aggregates())
+            rollup.replace(batch_id, rolled, hours)
+    return hours
 
 
 def run_telemetry_stream(spark: SparkSession, landing: str, store_root: str, checkpoint: str,
@@ -44,9 +58,7 @@ def run_telemetry_stream(spark: SparkSession, landing: str, store_root: str, che
         .parquet(landing)
     )
     query = (
-        rollup_stream(stream, bucket_seconds)
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda df, bid: _write_batch(store, df, bid))
+        stream.writeStream.foreachBatch(lambda df, bid: apply_batch(store, df, bid, bucket_seconds) and None)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -55,33 +67,11 @@ def run_telemetry_stream(spark: SparkSession, landing: str, store_root: str, che
     return store
 
 
-def _rollup_schema() -> StructType:
-    fields = [StructField("resource", StringType()), StructField("bucket_start", TimestampType())]
-    fields += [StructField(m, DoubleType()) for m, _ in telemetry.METRICS]
-    return StructType(fields + [StructField("batch_id", LongType())])
-
-
-ALERT_UPDATES = StructType([
-    StructField("resource", StringType()),
-    StructField("bucket_start", TimestampType()),
-    StructField("rule", StringType()),
-    StructField("severity", IntegerType()),
-    StructField("value", DoubleType()),
-    StructField("threshold", DoubleType()),
-    StructField("batch_id", LongType()),
-])
-
-
 def current_rollup(store: TableStore) -> DataFrame:
-    """The latest rollup row of every bucket."""
-    updates = store.read_appended("rollup_updates", _rollup_schema())
-    metrics = [m for m, _ in telemetry.METRICS]
-    return latest_per_key(updates, ["resource", "bucket_start"], metrics, order="batch_id")
+    """The rollup as of the last micro-batch."""
+    return _table(store, "rollup", ROLLUP).read()
 
 
 def current_alerts(store: TableStore) -> DataFrame:
-    """Alerts of each bucket's latest evaluation (replayed batches counted once)."""
-    updates = store.read_appended("rollup_updates", _rollup_schema())
-    latest = updates.groupBy("resource", "bucket_start").agg(F.max("batch_id").alias("batch_id"))
-    alerts = store.read_appended("alert_updates", ALERT_UPDATES)
-    return alerts.join(latest, ["resource", "bucket_start", "batch_id"]).drop("batch_id").distinct()
+    """The alerts that the current rollup raises."""
+    return telemetry.threshold_alerts(current_rollup(store))

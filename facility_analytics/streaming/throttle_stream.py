@@ -1,46 +1,77 @@
 """The request limiter as a stream over the request log, judging each request when it is stored.
 
-Per client the state is the sorted list of all admitted request times: a request may come any time
-late, and its answer must not depend on how the log is cut into micro-batches.  Each micro-batch judges a client's
-new requests in storage order (``received_at``, then ``request_id``) against that state, so a late
-request is judged against the admitted requests that arrived before it.  Spark checkpoints the
-keyed state and the file sink's log, so a restart resumes without judging a request twice.
+A request may come any time late, and its answer must not depend on how the log is cut into micro-batches. So
+the admitted times of a client are kept for good, in a map from the hour to its times. A request reads the
+entries of its own hour and of the one in which its window begins, however long the client's history is. A
+micro-batch judges a client's new requests in storage order (``received_at``, then ``request_id``), so a late one is
+judged against the admitted requests that arrived before it.  Spark checkpoints the state and the file sink's
+log, so a restart resumes without judging a request twice.
 """
 
 from __future__ import annotations
 
 import bisect
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from facility_analytics import schemas
-from facility_analytics.operators.throttle import client_key
-
-STATE_SCHEMA = "admitted array<bigint>"
-
-
-def _judge(max_requests: int, window_micros: int):
-    def run(key, batches, state):
-        (client,) = key
-        admitted = list(state.get[0]) if state.exists else []
-        frames = list(batches)
-        pdf = pd.concat(frames) if len(frames) > 1 else frames[0]
-        pdf = pdf.sort_values(["r", "request_id"], kind="mergesort")
-        ids, oks = [], []
-        for rid, t in zip(pdf["request_id"], pdf["t"]):
-            lo = bisect.bisect_left(admitted, t - window_micros)
-            hi = bisect.bisect_right(admitted, t)
-            ok = (hi - lo) < max_requests
-            if ok:
-                bisect.insort(admitted, int(t))
-            ids.append(int(rid))
-            oks.append(bool(ok))
-        state.update((admitted,))
-        yield pd.DataFrame({"request_id": ids, "client": [client] * len(ids), "admitted": oks})
-    return run
+from facility_analytics.operators.throttle import HOUR_MICROS, client_key
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: The state store that holds maps.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class AdmittedTimes:
+    """A client's admitted request times by hour; hours are read when asked for and written back if changed."""
+
+    def __init__(self, state):
+        self.state, self.hours, self.changed = state, {}, set()
+
+    def of(self, hour: int) -> list[int]:
+        if hour not in self.hours:
+            self.hours[hour] = list(self.state.getValue((hour,))[0]) if self.state.containsKey((hour,)) else []
+        return self.hours[hour]
+
+    def between(self, start: int, end: int) -> int:
+        """How many lie from ``start`` to ``end``, both included."""
+        hours = map(self.of, range(start // HOUR_MICROS, end // HOUR_MICROS + 1))
+        return sum(bisect.bisect_right(times, end) - bisect.bisect_left(times, start) for times in hours)
+
+    def add(self, time: int) -> None:
+        bisect.insort(self.of(time // HOUR_MICROS), time)
+        self.changed.add(time // HOUR_MICROS)
+
+    def save(self) -> None:
+        for hour in self.changed:
+            self.state.updateValue((hour,), (self.hours[hour],))
+
+
+class Limiter(StatefulProcessor):
+    """Judges the requests of one client."""
+
+    def __init__(self, max_requests: int, window_micros: int):
+        self.max_requests, self.window_micros = max_requests, window_micros
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.admitted = handle.getMapState("admitted", "hour long", "times array<long>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        requests = pd.concat(list(rows)).sort_values(["r", "request_id"], kind="mergesort")
+        times, admitted = AdmittedTimes(self.admitted), []
+        for t in requests["t"].tolist():
+            admitted.append(times.between(t - self.window_micros, t) < self.max_requests)
+            if admitted[-1]:
+                times.add(t)
+        times.save()
+        yield pd.DataFrame({"request_id": requests["request_id"], "client": key[0], "admitted": admitted})
+
+    def close(self) -> None:
+        pass
 
 
 def throttle_stream(requests: DataFrame, window_seconds: int = 60, max_requests: int = 60) -> DataFrame:
@@ -51,12 +82,8 @@ def throttle_stream(requests: DataFrame, window_seconds: int = 60, max_requests:
         F.unix_micros("ts").alias("t"),
         F.unix_micros("received_at").alias("r"),
     )
-    return rows.groupBy("client").applyInPandasWithState(
-        _judge(max_requests, int(window_seconds * 1e6)),
-        outputStructType=schemas.THROTTLE_RESULT,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    return rows.groupBy("client").transformWithStateInPandas(
+        Limiter(max_requests, int(window_seconds * 1e6)), schemas.THROTTLE_RESULT, outputMode="append", timeMode="none"
     )
 
 
@@ -64,14 +91,19 @@ def run_throttle_stream(spark: SparkSession, landing: str, output: str, checkpoi
                         max_files_per_trigger: int = 1, **kw) -> DataFrame:
     """Judge everything landed so far (available-now trigger) and return all judgements written."""
     stream = spark.readStream.schema(schemas.API_REQUESTS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-    query = (
+    writer = (
         throttle_stream(stream, **kw)
         .writeStream.format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     return spark.read.schema(schemas.THROTTLE_RESULT).parquet(output)
