@@ -11,29 +11,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# The value rules of the typed tables.
+# The value rules of the typed tables, as SQL conditions.
 HOSPITAL_CHECKS = [
-    ("facility_id_not_null", F.col("facility_id").isNotNull()),
-    ("facility_name_not_null", F.col("facility_name").isNotNull()),
-    ("emergency_services_y_n", F.col("emergency_services").isin("Y", "N")),
-    ("overall_rating_1_to_5", F.col("overall_rating").between(1, 5)),
+    ("facility_id_not_null", "facility_id IS NOT NULL"),
+    ("facility_name_not_null", "facility_name IS NOT NULL"),
+    ("emergency_services_y_n", "emergency_services IN ('Y', 'N')"),
+    ("overall_rating_1_to_5", "overall_rating BETWEEN 1 AND 5"),
 ]
 MEASURE_CHECKS = [
-    ("facility_id_not_null", F.col("facility_id").isNotNull()),
-    ("measure_id_not_null", F.col("measure_id").isNotNull()),
-    ("compared_to_national_class", F.col("compared_to_national").isin("Better", "Same", "Worse", "Not Available")),
+    ("facility_id_not_null", "facility_id IS NOT NULL"),
+    ("measure_id_not_null", "measure_id IS NOT NULL"),
+    ("compared_to_national_class", "compared_to_national IN ('Better', 'Same', 'Worse', 'Not Available')"),
 ]
 RUN_LOG_CHECKS = [
-    ("status_value", F.col("status").isin("RUNNING", "SUCCESS", "FAILED")),
+    ("status_value", "status IN ('RUNNING', 'SUCCESS', 'FAILED')"),
 ]
 
 
-def broken_rules(df: DataFrame, rules: list[tuple[str, Column]]) -> Column:
+def broken_rules(df: DataFrame, rules: list[tuple[str, str]]) -> Column:
     """The names of the rules a row breaks (a NULL condition passes), in rule order."""
-    return F.array_compact(F.array(*[F.when(~F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules]))
+    return F.array_compact(F.array(*[F.when(~F.coalesce(F.expr(cond), F.lit(True)), F.lit(name)) for name, cond in rules]))
 
 
-def check_constraints(df: DataFrame, rules: list[tuple[str, Column]], key: list[str] | None = None,
+def check_constraints(df: DataFrame, rules: list[tuple[str, str]], key: list[str] | None = None,
                       references: tuple[DataFrame, list[str]] | None = None) -> DataFrame:
     """Rows of ``df`` with the array ``broken`` of every rule they break; rows breaking none are left out.
 

@@ -486,7 +486,7 @@ def threshold_alerts_job(spark, data_dir, bucket_seconds=300):
 
 
 def constraint_report_job(spark, data_dir):
-    """Rows of the current hospitals and measures tables that break a table rule, with the rules."""
+    """Rows of the current hospitals, measures and run log tables that break a table rule, with the rules."""
     from facility_analytics.operators import constraints
 
     h, m = hospitals(spark, data_dir), measures(spark, data_dir, numbered=True)
@@ -496,4 +496,7 @@ def constraint_report_job(spark, data_dir):
     bad_m = constraints.check_constraints(
         m, constraints.MEASURE_CHECKS, key=["metric_id"], references=(h, ["facility_id"])
     ).select(F.lit("measures").alias("table"), F.col("metric_id").cast("string").alias("row_key"), "broken")
-    return bad_h.unionByName(bad_m)
+    bad_r = constraints.check_constraints(runs(spark, data_dir), constraints.RUN_LOG_CHECKS, key=["log_id"]).select(
+        F.lit("run_log").alias("table"), F.col("log_id").cast("string").alias("row_key"), "broken"
+    )
+    return bad_h.unionByName(bad_m).unionByName(bad_r)
