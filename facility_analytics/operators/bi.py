@@ -163,22 +163,6 @@ def score_distribution(joined: DataFrame, filters: dict | None = None) -> DataFr
     return out.select("measure_id", "n_scores", *[name for name, _ in QUANTILES]).orderBy("measure_id")
 
 
-def score_distribution_approx(joined: DataFrame, filters: dict | None = None, accuracy: int = 10_000) -> DataFrame:
-    """Box-plot figures with approximate quartiles (a mergeable sketch) and exact min, max and n."""
-    rows = apply_filters(joined, filters).where(F.col("score").isNotNull())
-    v = F.col("score").cast("double")
-    g = rows.groupBy("measure_id").agg(
-        F.count(F.lit(1)).alias("n_scores"),
-        F.min(v).alias("min_score"),
-        F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("_q"),
-        F.max(v).alias("max_score"),
-    )
-    return g.select(
-        "measure_id", "n_scores", "min_score", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"), "max_score",
-    ).orderBy("measure_id")
-
-
 def top_facilities(joined: DataFrame, filters: dict | None = None, n: int = 10) -> DataFrame:
     """The ``n`` facilities with the lowest mean score under the slicers."""
     rows = apply_filters(joined, filters).where(F.col("score").isNotNull())

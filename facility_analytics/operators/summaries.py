@@ -24,16 +24,31 @@ def _rating_parts():
     ]
 
 
-def state_summary(hospitals: DataFrame) -> DataFrame:
-    """Per state: hospitals, emergency count, average rating (exact half-up, 2 places), five-star count."""
-    g = hospitals.where(F.col("state").isNotNull()).groupBy("state").agg(*_rating_parts())
-    return g.select(
+#: Figures of a state that add up, so that a change of some hospitals updates them.
+COUNTS = ["total_hospitals", "with_emergency", "_rating_sum", "_rated", "top_rated_count"]
+
+
+def rating_counts(hospitals: DataFrame, sign: int = 1, by: list[str] | None = None) -> DataFrame:
+    """What hospitals add to their states' figures, or take away with a ``sign`` of -1."""
+    g = hospitals.where(F.col("state").isNotNull()).groupBy("state", *(by or [])).agg(*_rating_parts())
+    return g.select("state", *(by or []), *((F.coalesce(c, F.lit(0)) * F.lit(sign)).cast("long").alias(c) for c in COUNTS))
+
+
+def summary_figures(counts: DataFrame, *keys: str) -> DataFrame:
+    """The state summary's columns from the figures that add up."""
+    return counts.select(
+        *keys,
         "state",
         "total_hospitals",
         "with_emergency",
         round_half_up_avg(F.col("_rating_sum"), F.col("_rated")).alias("avg_rating"),
         "top_rated_count",
-    ).orderBy(F.col("total_hospitals").desc(), F.col("state"))
+    )
+
+
+def state_summary(hospitals: DataFrame) -> DataFrame:
+    """Per state: hospitals, emergency count, average rating (exact half-up, 2 places), five-star count."""
+    return summary_figures(rating_counts(hospitals)).orderBy(F.col("total_hospitals").desc(), F.col("state"))
 
 
 def national_kpis(hospitals: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facility_analytics import schemas
-from facility_analytics.operators import answers, bi, cleaning, joins, lookups, runlog, summaries, telemetry, throttle
+from facility_analytics.functions.rules import utc_wall_time
+from facility_analytics.operators import answers, bi, cleaning, joins, lookups, quality_groups, runlog, summaries, telemetry, throttle, versions
 from facility_analytics.plans import dashboard, replay
 from facility_analytics.plans.loads import LoadRunner
 from facility_analytics.sources import feeds
@@ -107,6 +108,17 @@ def snapshot_history_job(spark, data_dir):
     return store.read_parts("hospital_history", snapshots.schema)
 
 
+def hospital_versions_job(spark, data_dir):
+    return versions.hospital_versions(replay.hospital_snapshots(facility_feed(spark, data_dir))).select(*versions.VERSION_COLS)
+
+
+def state_trend_job(spark, data_dir):
+    """Each state's figures after every load, those of hospitals that a load lacks included."""
+    fac = facility_feed(spark, data_dir)
+    loads = fac.groupBy("load_id").agg(F.min(utc_wall_time("fetched_at")).alias("as_of"))
+    return versions.state_trend(versions.hospital_versions(replay.hospital_snapshots(fac)), loads)
+
+
 def measure_snapshots_job(spark, data_dir):
     """Each load's measure rows are a part of the history table, so applying a load again adds nothing."""
     store = TableStore(spark, new_store_root(spark, "measure-history"))
@@ -346,8 +358,20 @@ def score_distribution_job(spark, data_dir, filters=None):
     return bi.score_distribution(measures_joined(spark, data_dir), filters)
 
 
+def stored_quality_groups(spark, data_dir):
+    """The groups that answer any selection of the quality page, written once and read back."""
+    store = TableStore(spark, new_store_root(spark, "quality-groups"))
+    groups = quality_groups.quality_groups(measures_joined(spark, data_dir))
+    store.write("quality_groups", 1, groups)
+    return store.read("quality_groups", groups.schema)
+
+
 def score_distribution_approx_job(spark, data_dir, filters=None):
-    return bi.score_distribution_approx(measures_joined(spark, data_dir), filters)
+    return quality_groups.box_plots(stored_quality_groups(spark, data_dir), filters)
+
+
+def quality_cube_job(spark, data_dir):
+    return quality_groups.quality_cube(stored_quality_groups(spark, data_dir))
 
 
 def top_facilities_job(spark, data_dir, filters=None, n=10):

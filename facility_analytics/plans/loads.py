@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructF
 
 from facility_analytics import schemas
 from facility_analytics.functions.rules import ntz_literal
-from facility_analytics.operators import cleaning, runlog
+from facility_analytics.operators import cleaning, runlog, summaries
 from facility_analytics.operators.upsert import (
     append_snapshot,
     assign_ids,
@@ -51,6 +51,8 @@ CHANGES = StructType([
     StructField("rows", LongType()),
 ])
 
+STATE_COUNTS = StructType([StructField("state", StringType()), *(StructField(c, LongType()) for c in summaries.COUNTS)])
+
 BY_MEASURE = StructType([*schemas.MEASURES.fields, StructField("collected_on", DateType())])
 
 WATCHED = ["facility_name", "overall_rating", "emergency_services"]
@@ -157,11 +159,25 @@ class LoadRunner:
         else:
             table = upsert_hospitals(target, winners, stamp)
         self.hospital_table.replace(load_id, table, touched, before=load_id)
+        self._update_state_counts(load_id, touched)
         if self.keep_history:
             add = append_snapshot(None, winners, load_id, stamp)
             self.store.put_part("hospital_history", load_id, add.select(*HISTORY.fieldNames()))
         return int(seen.get["rows"])
 
+    def _update_state_counts(self, load_id: int, touched: list[int]) -> None:
+        """Take the old rows of the touched buckets out of the states' figures and add the new ones."""
+        counts = self.store.read("state_counts", STATE_COUNTS, before=load_id)
+        counts = counts.unionByName(summaries.rating_counts(self.hospital_table.read(touched, before=load_id), -1))
+        counts = counts.unionByName(summaries.rating_counts(self.hospital_table.read(touched, before=load_id + 1)))
+        counts = counts.groupBy("state").agg(*(F.sum(c).alias(c) for c in summaries.COUNTS)).where("total_hospitals > 0")
+        self.store.write("state_counts", load_id, counts.coalesce(1))
+
+    def state_summary(self) -> DataFrame:
+        """The state summary as of the last load, without reading the hospitals."""
+        counts = self.store.read("state_counts", STATE_COUNTS)
+        return summaries.summary_figures(counts).orderBy(F.col("total_hospitals").desc(), "state")
+
     def _measure_phase(self, load_id: int, as_of: datetime, raw: DataFrame) -> int:
         cleaned = cleaning.clean_measures(raw, count_range=self.count_range, flag_score_range=True)
         known = self.hospital_table.read(before=load_id + 1).select("facility_id", F.lit(True).alias("_known"))

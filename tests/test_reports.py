@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from facility_analytics import schemas
-from facility_analytics.operators import bi, lookups, runlog, summaries
+from facility_analytics.operators import bi, lookups, quality_groups, runlog, summaries
 
 
 def hospitals(spark, rows):
@@ -171,7 +171,7 @@ def test_approximate_quartiles_stay_within_rank_tolerance(spark):
     scores = {}
     for r in joined.where("score IS NOT NULL").select("measure_id", "score").collect():
         scores.setdefault(r["measure_id"], []).append(float(r["score"]))
-    rows = bi.score_distribution_approx(joined).collect()
+    rows = quality_groups.box_plots(quality_groups.quality_groups(joined)).collect()
     assert {r["measure_id"] for r in rows} == set(scores)
     for r in rows:
         v = sorted(scores[r["measure_id"]])
