@@ -15,13 +15,15 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facility_analytics.llm.memory import give_back, giving_back
+
 #: About 20 words.
 LEAST_CHARS = 120
 #: Bits of the filter for runs that occur more than once, and where a hash's three bit numbers begin. If the
@@ -37,7 +39,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-@cache
+@lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The first 2**bits powers of BASE and of its inverse, modulo 2**64."""
     bases = BASE, pow(BASE, -1, 1 << 64)
@@ -206,6 +208,7 @@ def _repeated(docs: DataFrame, least: int) -> np.ndarray:
                 runs, _ = runs_of(text, least)
                 found.append(_looked_up(text, runs, least))
             yield pd.DataFrame({"run": np.concatenate(found).view(np.int64)})
+            give_back()
 
     runs = _rows(docs, least).select("text").mapInPandas(looked_up, "run long")
     numbers = [F.pmod(F.shiftrightunsigned("run", shift), F.lit(FILTER_BITS)) + 1 for shift in SHIFTS]
@@ -239,6 +242,7 @@ def _shared(docs: DataFrame, least: int) -> DataFrame:
                     hashes = np.unique(runs[2][chosen]).view(np.int64)
                     rows.append((doc_id, mark, hashes, [x for x, _ in spans], [text[x:y] for x, y in spans]))
             yield pd.DataFrame(rows, columns=["doc_id", "mark", "runs", "starts", "parts"])
+            give_back()
 
     schema = "doc_id long, mark long, runs array<long>, starts array<long>, parts array<string>"
     return _rows(docs, least).mapInPandas(shared, schema)
@@ -258,6 +262,7 @@ def shared_passages(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFram
     pairs = pairs.join(shared.select(doc.alias("first"), F.col("parts").alias("earlier")), "first")
 
     @F.pandas_udf("array<struct<start: long, end: long>>")
+    @giving_back
     def common(starts: pd.Series, parts: pd.Series, earlier: pd.Series) -> pd.Series:
         rows = []
         for at, later, other in zip(starts, parts, earlier):
@@ -278,6 +283,7 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFr
     dropped = shared_passages(docs, least_chars)
 
     @F.pandas_udf("string")
+    @giving_back
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         rows = zip(texts, spans)
         return pd.Series([t if s is None else without(t, [(x["start"], x["end"]) for x in s]) for t, s in rows], dtype=object)

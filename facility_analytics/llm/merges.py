@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from facility_analytics.llm.memory import give_back
+
 #: Different words of a batch that are indexed together; more are done in turns.
 WORDS_AT_ONCE = 150_000
 #: Tokens whose pairs are looked up at once.
@@ -173,6 +175,7 @@ def _with_column(docs: DataFrame, source: str, name: str, kind: str, fill: Calla
             values = iter(fill(value for part in slices for value in part.column(source).to_pylist()))
             for part in slices:
                 yield part.append_column(name, pa.array(islice(values, len(part)), kinds[kind][1]))
+            give_back()
 
     return docs.mapInArrow(filled, StructType([*docs.schema.fields, StructField(name, kinds[kind][0])]))
 

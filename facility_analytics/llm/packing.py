@@ -19,8 +19,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facility_analytics.llm.memory import give_back
+
 #: Words and parts of words whose ids a worker remembers; it starts anew when there are more.
-WORDS, PARTS = 400_000, 1_200_000
+WORDS, PARTS = 400_000, 600_000
 LATIN = "a-zß-öø-ÿ"
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -29,7 +31,8 @@ class WordEncoder:
     """Token ids of whole texts for a tokenizer that splits at white space and never joins across it.
 
     The ids of each word are remembered, as little-endian unsigned 32-bit bytes. Words of Latin
-    letters, digits and ASCII marks go straight to the merge model; others take the full tokenizer.
+    letters, digits and ASCII marks go straight to the merge model; others take the full tokenizer, and so do
+    words that hold a special token.
     """
 
     plain = re.compile(f"[!-~{LATIN}À-ÖØ-Þ]+")
@@ -39,7 +42,8 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, tokens)) or "(?!)")
         shown = sorted(pre_tokenizers.ByteLevel.alphabet())
         hidden = [b for b in range(256) if chr(b) not in shown]
         self.letters = {b: chr(256 + i) for i, b in enumerate(hidden)}
@@ -53,7 +57,7 @@ class WordEncoder:
         return ids
 
     def word(self, word: str) -> bytes:
-        if self.plain.fullmatch(word):
+        if self.plain.fullmatch(word) and not self.special.search(word):
             return b"".join(map(self.piece, self.parts.findall(word.lower())))
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
@@ -150,5 +154,6 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int =
             sequence += windows
             out["doc_id"] = out["doc_id"].astype("Int64")
             yield out
+            give_back()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(packed, PIECES)

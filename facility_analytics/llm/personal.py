@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facility_analytics.llm.memory import give_back
+
 KINDS = ("email", "ip", "card", "phone")
 #: Labels of the field: no personal data, then the kinds.
 OTHER = 0
@@ -199,6 +201,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 digest = hashlib.sha256(written(base).encode()).hexdigest()
                 rows.append((*map(kinds.count, range(4)), digest, written(spans), masked(text, spans) if spans else text))
             yield pd.DataFrame(rows, columns=[*(f"n_{kind}" for kind in KINDS), "base_sha256", "spans", "masked"])
+            give_back()
 
     return docs.withColumn("found", found("text"))
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facility_analytics.llm.components import smallest_reachable
+from facility_analytics.llm.memory import giving_back
 
 #: Fingerprints in one shard of a bucket; a tree holds two shards at most.
 SHARD = 4096
@@ -51,6 +52,7 @@ def fingerprint_column(text: Column, shingle_words: int = 4) -> Column:
     """The fingerprint as a signed 64-bit integer."""
 
     @F.pandas_udf("long")
+    @giving_back
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="uint64").astype("int64")
 

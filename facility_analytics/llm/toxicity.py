@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from facility_analytics.llm.memory import giving_back
+
 # Function words of English, German, French and Spanish that change how a clause is meant.
 NEGATION = frozenset("not never no don't isn't aren't nicht nie kein keine pas jamais nunca jamás".split())
 REPORTED = frozenset("said says called quoted wrote sagte schrieb nannte dit disait écrit dijo dice escribió".split())
@@ -116,6 +118,7 @@ def fit_curve(features: np.ndarray, labels: np.ndarray, ridge: float = 0.01) ->
 
 def _feature_column(grammar: Grammar):
     @F.pandas_udf("array<double>")
+    @giving_back
     def features(texts: pd.Series) -> pd.Series:
         words, out = _Words(grammar.terms), []
         for text in texts:
@@ -168,6 +171,7 @@ def score(docs: DataFrame, grammar: Grammar) -> DataFrame:
     """``docs`` with ``toxicity`` from 0 to 1; null texts score as empty ones."""
 
     @F.pandas_udf("double")
+    @giving_back
     def scored(texts: pd.Series) -> pd.Series:
         words, out = _Words(grammar.terms), []
         for text in texts:

@@ -36,7 +36,6 @@ def test_pieces(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "a b", 1), (1, "", 1)], "doc_id long, text string, length int")
     rows = packing.pack(docs, FILE, window=64).collect()
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
         assert r.length == len(r.ids) // 4
