@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from facility_analytics.functions.rules import strip
+from facility_analytics.functions.rules import strip, utc_wall_time
 
 # The five charted metrics and how each is rolled up per bucket.
 METRICS = [
@@ -68,3 +69,28 @@ def threshold_alerts(rollup: DataFrame, rules=ALERT_RULES) -> DataFrame:
     return rollup.select("resource", "bucket_start", F.explode(broken).alias("a")).select(
         "resource", "bucket_start", "a.rule", "a.severity", "a.value", "a.threshold"
     )
+
+
+#: Bytes that a database may store.
+STORAGE_CAP = 5 * (1 << 30)
+
+
+def storage_forecast(points: DataFrame, cap: float = STORAGE_CAP) -> DataFrame:
+    """When each database reaches its storage cap if it grows on as in the least-squares line through its days.
+
+    A day's storage is its largest value, so late and repeated points need no care. Days are counted from the
+    newest one, where the line's intercept then lies. A database with one day has no line, and one that doesn't grow
+    no date unless it is full already.
+    """
+    usable = (F.lower(strip("metric")) == "storage") & (F.abs("value") < float("inf"))
+    daily = points.where(usable).groupBy("resource", F.to_date(utc_wall_time("ts")).alias("day")).agg(F.max("value").alias("storage"))
+    newest = F.max("day").over(Window.partitionBy("resource"))
+    back = daily.withColumn("back", F.datediff("day", newest))
+    line = back.groupBy("resource").agg(
+        F.max("day").alias("last_day"),
+        F.max_by("storage", "day").alias("last_storage"),
+        F.regr_slope("storage", "back").alias("bytes_per_day"),
+        F.regr_intercept("storage", "back").alias("_now"),
+    )
+    left = F.when(F.col("_now") >= cap, 0.0).when(F.col("bytes_per_day") > 0, (F.lit(cap) - F.col("_now")) / F.col("bytes_per_day"))
+    return line.select("resource", "last_day", "last_storage", "bytes_per_day", F.when(F.col("bytes_per_day").isNotNull(), left).alias("days_left"))

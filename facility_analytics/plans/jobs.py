@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from facility_analytics import schemas
 from facility_analytics.functions.rules import utc_wall_time
-from facility_analytics.operators import answers, bi, cleaning, joins, lookups, quality_groups, runlog, summaries, telemetry, throttle, versions
+from facility_analytics.operators import (
+    answers, benchmarks, bi, changes, cleaning, joins, lookups, quality_groups, runlog, summaries, telemetry, throttle, versions,
+)
 from facility_analytics.plans import dashboard, replay
 from facility_analytics.plans.loads import LoadRunner
 from facility_analytics.sources import feeds
@@ -119,6 +121,25 @@ def state_trend_job(spark, data_dir):
     return versions.state_trend(versions.hospital_versions(replay.hospital_snapshots(fac)), loads)
 
 
+def table_changes_job(spark, data_dir):
+    """Every load's changes are a folder of the stored table, so applying a load again adds nothing."""
+    store = TableStore(spark, new_store_root(spark, "table-changes"))
+    fac, vis = facility_feed(spark, data_dir), visit_feed(spark, data_dir)
+    found = changes.table_changes(replay.hospital_snapshots(fac), replay.measure_snapshots(vis, fac))
+    store.write("table_changes", 1, found, partition_by=["load_id"])
+    return store.read("table_changes", found.schema).select(*changes.CHANGE_COLS)
+
+
+def load_reconciliation_job(spark, data_dir):
+    feeds_by_name = {"facilities": facility_feed(spark, data_dir), "visits": visit_feed(spark, data_dir)}
+    fac, vis = feeds_by_name.values()
+    winners = {
+        "facilities": changes.labelled(replay.hospital_snapshots(fac), ["facility_id"], schemas.HOSPITAL_ATTRS),
+        "visits": changes.labelled(replay.measure_snapshots(vis, fac), schemas.MEASURE_KEY, schemas.MEASURE_ATTRS),
+    }
+    return changes.load_reconciliation(feeds_by_name, winners, replay.quarantine_report(vis, fac))
+
+
 def measure_snapshots_job(spark, data_dir):
     """Each load's measure rows are a part of the history table, so applying a load again adds nothing."""
     store = TableStore(spark, new_store_root(spark, "measure-history"))
@@ -378,6 +399,10 @@ def top_facilities_job(spark, data_dir, filters=None, n=10):
     return bi.top_facilities(measures_joined(spark, data_dir), filters, n)
 
 
+def hospital_benchmarks_job(spark, data_dir):
+    return benchmarks.hospital_benchmarks(measures_joined(spark, data_dir))
+
+
 def report_cards_job(spark, data_dir, states=None, measure_ids=None):
     return bi.report_cards(hospitals(spark, data_dir, RATING_ATTRS), measures_joined(spark, data_dir), runs(spark, data_dir), states, measure_ids)
 
@@ -509,6 +534,10 @@ def threshold_alerts_job(spark, data_dir, bucket_seconds=300):
     return telemetry.threshold_alerts(telemetry_rollup_job(spark, data_dir, bucket_seconds))
 
 
+def storage_forecast_job(spark, data_dir, cap=telemetry.STORAGE_CAP):
+    return telemetry.storage_forecast(read_raw(spark, data_dir, "telemetry_points"), cap)
+
+
 def constraint_report_job(spark, data_dir):
     """Rows of the current hospitals, measures and run log tables that break a table rule, with the rules."""
     from facility_analytics.operators import constraints
