@@ -87,22 +87,11 @@ def truncated_int(text: Column) -> Column:
     return finite_double(text).try_cast("int")
 
 
-def bounded_int(text: Column, low: int = 1, high: int = 5) -> Column:
-    """A finite number truncated toward zero, kept only inside ``[low, high]``."""
-    v = truncated_int(text)
-    return F.when(v.between(low, high), v)
-
-
 def rounded_decimal(text: Column, precision: int, scale: int) -> Column:
     """A finite number rounded half up to ``scale`` places; NULL when it does not fit."""
     return F.round(parse_number(text), scale).try_cast(f"decimal({precision},{scale})")
 
 
-def decimal_out_of_range(text: Column, precision: int, scale: int) -> Column:
-    """True for a finite number that does not fit ``decimal(precision, scale)`` after rounding."""
-    return finite_double(text).isNotNull() & rounded_decimal(text, precision, scale).isNull()
-
-
 def emergency_flag(text: Column) -> Column:
     """First letter Y or N in any case gives 'Y' or 'N'; anything else NULL."""
     first = F.upper(F.substring(text, 1, 1))

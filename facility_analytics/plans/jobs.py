@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from facility_analytics import schemas
-from facility_analytics.functions.rules import utc_wall_time
+from facility_analytics.functions.rules import MEASURE_ID_PATTERN, utc_wall_time
 from facility_analytics.operators import (
     answers, benchmarks, bi, changes, cleaning, joins, lookups, quality_groups, runlog, summaries, telemetry, throttle, versions,
 )
@@ -290,7 +290,8 @@ def search_hospitals_job(spark, data_dir, pattern="%medical%", limit=20, offset=
 
 def top_by_measure_job(spark, data_dir, measure_id=None, state=None, limit=10):
     joined = measures_joined(spark, data_dir)
-    return lookups.top_by_measure(joined, measure_id or busiest(joined, "measure_id"), state, limit)
+    named = joined.where(F.col("measure_id").rlike(MEASURE_ID_PATTERN))
+    return lookups.top_by_measure(joined, measure_id or busiest(named, "measure_id"), state, limit)
 
 
 def top_by_measure_all_job(spark, data_dir, limit=10):
@@ -423,9 +424,14 @@ def ingest_feed_pages_job(spark, data_dir):
 
 # Load pipeline --------------------------------------------------------------------------------------------
 
-def run_all_loads(spark, data_dir, **runner_options) -> LoadRunner:
-    """Apply every load of the feeds into a fresh store in the shared folder; returns the runner."""
+def run_all_loads(spark, data_dir, past_events: DataFrame | None = None, **runner_options) -> LoadRunner:
+    """Apply every load of the feeds into a fresh store in the shared folder; returns the runner.
+
+    The run log goes on from ``past_events``.
+    """
     store = TableStore(spark, new_store_root(spark, "facility-store"))
+    if past_events is not None:
+        store.append("run_events", past_events)
     runner = LoadRunner(spark, store, **runner_options)
     with_measures = runner_options.get("with_measures", True)
     # A strict run is about its log, which tells of every load.
@@ -471,7 +477,7 @@ def load_landed_pages_job(spark, data_dir):
 
 
 def nightly_refresh_job(spark, data_dir):
-    runner = run_all_loads(spark, data_dir)
+    runner = run_all_loads(spark, data_dir, past_events=read_raw(spark, data_dir, "run_events"))
     h, m = runner.hospitals(), runner.measures()
     joined = joins.measures_with_hospital(m, h)
     as_of = newest_collection(m)
