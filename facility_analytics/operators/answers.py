@@ -1,4 +1,4 @@
-"""What the query API answers to each request of its log: a status and an error code."""
+"""What the query API answers to each request of its log, and by which columns the answered ones select rows."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from facility_analytics.functions.rules import FACILITY_ID_PATTERN, MEASURE_ID_PATTERN, VALID_STATES, strip
-from facility_analytics.operators.throttle import throttle
+from facility_analytics.operators.throttle import client_key, throttle
 
 HOSPITAL_PATH = r"^/api/hospitals/([^/]+?)(?:/metrics)?$"
 EXPORT_PATHS = ["/api/metrics/export", "/api/export/metrics"]
@@ -55,3 +55,33 @@ def answer_requests(requests: DataFrame, hospitals: DataFrame, window_seconds: i
     )
     error = F.when(status == 429, "RATE_LIMITED").when(status == 400, "INVALID_PARAM").when(status == 404, "NOT_FOUND")
     return rows.select("request_id", status.alias("status"), error.alias("error"))
+
+
+def query_workload(requests: DataFrame, hospitals: DataFrame, window_seconds: int = 60, max_requests: int = 60) -> DataFrame:
+    """(endpoint, filters, requests, clients) of the requests that are answered with rows.
+
+    ``filters`` are the columns that restrict an answer, in alphabetical order: what tables should be laid out for.
+    Arguments that the endpoint ignores, such as an unknown state in a list of hospitals, don't count.
+    """
+    path, one = F.col("path"), F.regexp_extract("path", HOSPITAL_PATH, 1) != ""
+    endpoint = (
+        F.when(one, F.when(path.endswith("/metrics"), "history").otherwise("detail"))
+        .when(path == "/api/hospitals", "list")
+        .when(path == "/api/states/summary", "states")
+        .when(path == "/api/metrics/top", "top")
+        .otherwise("export")
+    )
+    state, listed = F.upper(_argument("state")), endpoint == "list"
+    filters = {
+        "emergency_services": listed & F.upper(_argument("emergency")).isin("Y", "N"),
+        "facility_id": one,
+        "measure_id": endpoint.isin("history", "top") & (_argument("measure_id") != ""),
+        "overall_rating": listed & F.col("query").rlike("(^|&)rating="),
+        "state": F.when(listed, state.isin(VALID_STATES)).otherwise(endpoint.isin("top", "export") & (state != "")),
+    }
+    used = F.concat_ws(",", *(F.when(holds, name) for name, holds in filters.items()))
+    answered = answer_requests(requests, hospitals, window_seconds, max_requests).where("status = 200").select("request_id")
+    rows = requests.select("request_id", endpoint.alias("endpoint"), used.alias("filters"), client_key(F.col("forwarded_for")).alias("client"))
+    return rows.join(answered, "request_id").groupBy("endpoint", "filters").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct("client").alias("clients")
+    )

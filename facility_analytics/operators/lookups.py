@@ -165,6 +165,30 @@ def search_hospitals(hospitals: DataFrame, pattern: str, limit=20, offset=0) ->
     )
 
 
+def name_groups(hospitals: DataFrame) -> DataFrame:
+    """The columns of a name search once for each group of three characters (``name_group``) in a hospital's name."""
+    name = F.lower("facility_name")
+    groups = F.transform(F.sequence(F.lit(1), F.char_length(name) - 2), lambda i: F.substr(name, i, F.lit(3)))
+    rows = hospitals.where(F.char_length(name) >= 3)
+    return rows.select(F.explode(F.array_distinct(groups)).alias("name_group"), *SEARCH_COLS)
+
+
+def search_by_groups(groups: DataFrame, hospitals: DataFrame, pattern: str, limit=20, offset=0) -> DataFrame:
+    """``search_hospitals`` that reads only the names with the pattern's rarest group of three characters.
+
+    ``groups`` is the stored result of ``name_groups``, sorted by group. A pattern without three characters
+    in a row is searched for in all hospitals.
+    """
+    parts = re.split("[%_]", pattern.lower())
+    wanted = {part[i : i + 3] for part in parts for i in range(len(part) - 2)}
+    if not wanted:
+        return search_hospitals(hospitals, pattern, limit, offset)
+    # One row per group of the pattern.
+    sizes = dict(groups.where(F.col("name_group").isin(wanted)).groupBy("name_group").count().collect())
+    rarest = min(sorted(wanted), key=lambda group: sizes.get(group, 0))
+    return search_hospitals(groups.where(F.col("name_group") == rarest), pattern, limit, offset)
+
+
 def _ranking_order():
     return [F.col("score").asc_nulls_first(), F.col("facility_id").asc(), F.col("period_end").asc_nulls_first()]
 
@@ -215,7 +239,7 @@ def top_by_comparison(joined: DataFrame, measure_id, compared="Better", limit=50
     return rows.orderBy(*_ranking_order()).limit(limit).select(*RANKING_COLS)
 
 
-def _export_order():
+def export_order():
     return [
         F.lower(F.col("facility_name")).asc_nulls_first(), F.col("measure_id").asc(), F.col("facility_id").asc(),
         F.col("period_end").asc_nulls_first(),
@@ -229,13 +253,13 @@ def export_measures_page(joined: DataFrame, state=None, limit=1000, offset=0) ->
     rows = joined
     if state is not None:
         rows = rows.where(F.col("state") == check_state(state))
-    page = rows.orderBy(*_export_order()).offset(offset).limit(limit).select(*EXPORT_COLS)
+    page = rows.orderBy(*export_order()).offset(offset).limit(limit).select(*EXPORT_COLS)
     return Page(page, rows.agg(F.count(F.lit(1)).alias("total")), limit, offset)
 
 
 def export_rows(joined: DataFrame) -> DataFrame:
     """All joined measure rows in export order (the bulk form of the export page)."""
-    return joined.orderBy(*_export_order()).select(*EXPORT_COLS)
+    return joined.orderBy(*export_order()).select(*EXPORT_COLS)
 
 
 def state_drilldown(hospitals: DataFrame, state: str) -> DataFrame:

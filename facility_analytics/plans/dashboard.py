@@ -123,7 +123,10 @@ def export_hospitals_csv(spark: SparkSession, hospitals: DataFrame, path: str) -
 
 def export_measures_csv(spark: SparkSession, joined: DataFrame, path: str, single_file: bool = True) -> DataFrame:
     """Every joined measure row in export order as CSV; returns it read back."""
-    sinks.write_csv(lookups.export_rows(joined), path, single_file=single_file)
+    if single_file:
+        sinks.write_joined_csv(lookups.export_rows(joined), path)
+    else:
+        sinks.write_csv(lookups.export_rows(joined), path, single_file=False)
     return sinks.read_csv_text(spark, path, lookups.EXPORT_COLS)
 
 
@@ -136,15 +139,10 @@ def export_measures_parts(spark: SparkSession, joined: DataFrame, path: str) ->
 def export_measures_by_state(spark: SparkSession, joined: DataFrame, path: str) -> DataFrame:
     """One CSV file per state (and one for rows without a state), each in export order.
 
-    Rows are hash-partitioned by state so each state's file is written by one task; the rows of
-    a state are sorted inside that task.
+    The rows are sorted by state first, so a state with many rows is written by many tasks.
     """
     rows = joined.select(*lookups.EXPORT_COLS, F.col("state").alias("file_state"))
-    rows = rows.repartition("file_state").sortWithinPartitions(
-        "file_state", F.lower("facility_name").asc_nulls_first(), "measure_id", "facility_id",
-        F.col("period_end").asc_nulls_first(),
-    )
-    sinks.write_csv(rows, path, single_file=False, partition_by=["file_state"])
+    sinks.write_joined_csv(rows.orderBy("file_state", *lookups.export_order()), path, "file_state")
     back = sinks.read_csv_text(spark, path, lookups.EXPORT_COLS, ["file_state"])
     return back.select(F.coalesce("file_state", F.lit("")).alias("file_state"), *lookups.EXPORT_COLS)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from facility_analytics import schemas
 from facility_analytics.functions.rules import MEASURE_ID_PATTERN, utc_wall_time
 from facility_analytics.operators import (
-    answers, benchmarks, bi, changes, cleaning, joins, lookups, quality_groups, runlog, summaries, telemetry, throttle, versions,
+    answers, benchmarks, bi, changes, cleaning, joins, lookups, nearest, quality_groups, runlog, summaries, telemetry, throttle, versions,
 )
 from facility_analytics.plans import dashboard, replay
 from facility_analytics.plans.loads import LoadRunner
@@ -404,6 +404,12 @@ def hospital_benchmarks_job(spark, data_dir):
     return benchmarks.hospital_benchmarks(measures_joined(spark, data_dir))
 
 
+def nearest_emergency_job(spark, data_dir):
+    """Reads the hospitals table twice, so it is saved first."""
+    table = hospitals(spark, data_dir, ["latitude", "longitude", "emergency_services"]).checkpoint()
+    return nearest.nearest_emergency(table)
+
+
 def report_cards_job(spark, data_dir, states=None, measure_ids=None):
     return bi.report_cards(hospitals(spark, data_dir, RATING_ATTRS), measures_joined(spark, data_dir), runs(spark, data_dir), states, measure_ids)
 
@@ -532,6 +538,11 @@ def replay_requests_job(spark, data_dir, window_seconds=60, max_requests=60):
     return answers.answer_requests(read_raw(spark, data_dir, "api_requests"), hospitals(spark, data_dir, ["state"]), window_seconds, max_requests)
 
 
+def query_workload_job(spark, data_dir, window_seconds=60, max_requests=60):
+    requests = read_raw(spark, data_dir, "api_requests")
+    return answers.query_workload(requests, hospitals(spark, data_dir, ["state"]), window_seconds, max_requests)
+
+
 def telemetry_rollup_job(spark, data_dir, bucket_seconds=300):
     return telemetry.telemetry_rollup(read_raw(spark, data_dir, "telemetry_points"), bucket_seconds)
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DateType, LongType, StringType, StructF
 
 from facility_analytics import schemas
 from facility_analytics.functions.rules import ntz_literal
-from facility_analytics.operators import cleaning, runlog, summaries
+from facility_analytics.operators import cleaning, lookups, runlog, summaries
 from facility_analytics.operators.upsert import (
     append_snapshot,
     assign_ids,
@@ -55,6 +55,8 @@ STATE_COUNTS = StructType([StructField("state", StringType()), *(StructField(c,
 
 BY_MEASURE = StructType([*schemas.MEASURES.fields, StructField("collected_on", DateType())])
 
+NAME_GROUPS = StructType([StructField("name_group", StringType()), *(schemas.HOSPITALS[c] for c in lookups.SEARCH_COLS)])
+
 WATCHED = ["facility_name", "overall_rating", "emergency_services"]
 
 
@@ -288,6 +290,11 @@ class LoadRunner:
         rows = self.measures().withColumn("collected_on", F.to_date("collected_at"))
         self.store.write("measures_by_measure", version, rows, partition_by=order[:1], range_by=order, sort_by=order)
 
+    def publish_name_groups(self, version: int) -> None:
+        """The hospitals by each three characters of their names, for searches within names."""
+        order = ["name_group", "facility_id"]
+        self.store.write("name_groups", version, lookups.name_groups(self.hospitals()), range_by=order, sort_by=order)
+
     # published tables -----------------------------------------------------------------------------
 
     def hospitals(self) -> DataFrame:
@@ -296,6 +303,10 @@ class LoadRunner:
     def measures(self) -> DataFrame:
         return self.measure_table.read()
 
+    def search_hospitals(self, pattern: str, limit: int = 20, offset: int = 0) -> DataFrame:
+        """Hospitals as of the last ``publish_name_groups`` whose whole name fits a LIKE pattern, ignoring letter case."""
+        return lookups.search_by_groups(self.store.read("name_groups", NAME_GROUPS), self.hospitals(), pattern, limit, offset)
+
     def measures_by_measure(self, since: datetime | None = None) -> DataFrame:
         """The measures as of the last run of loads (collected at ``since`` or later), sorted by measure and score."""
         rows = self.store.read("measures_by_measure", BY_MEASURE)

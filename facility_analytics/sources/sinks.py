@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 from pyspark.sql.window import Window
 
+from facility_analytics.sources.store import new_store_root
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -67,6 +69,48 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True, partition_by:
     return path
 
 
+def write_joined_csv(df: DataFrame, path: str, folder_column: str | None = None) -> str:
+    """Write ``df`` (in its export order) as one CSV file, which many tasks format and one stream of bytes joins.
+
+    Equal to ``write_csv`` with ``single_file``. With ``folder_column``, which must come first in the order, there is
+    one file for each of its values, in a folder of its own. A file appears under its name only when it is whole.
+    """
+    spark = df.sparkSession
+    parts = new_store_root(spark, "csv-parts")
+    writer = as_text(df).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS | {"header": "false"})
+    (writer.partitionBy(folder_column) if folder_column else writer).csv(parts)
+
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    source, target = hadoop.fs.Path(parts), hadoop.fs.Path(path)
+    source_files, target_files = source.getFileSystem(conf), target.getFileSystem(conf)
+    if target_files.exists(target):
+        raise FileExistsError(path)
+    header = (",".join(c for c in df.columns if c != folder_column) + "\n").encode()
+    folders = [source]
+    if folder_column:
+        folders = [f.getPath() for f in source_files.listStatus(source) if f.isDirectory()]
+    for folder in folders:
+        into = hadoop.fs.Path(target, folder.getName()) if folder_column else target
+        names = [f.getPath().getName() for f in source_files.listStatus(folder)]
+        unfinished = hadoop.fs.Path(into, "_joining.csv")
+        out = target_files.create(unfinished, False)
+        try:
+            out.write(bytearray(header))
+            # Part numbers grow a digit after 99,999.
+            for name in sorted((n for n in names if n.startswith("part-")), key=lambda n: (len(n), n)):
+                part = source_files.open(hadoop.fs.Path(folder, name))
+                try:
+                    hadoop.io.IOUtils.copyBytes(part, out, 1 << 20, False)
+                finally:
+                    part.close()
+        finally:
+            out.close()
+        if not target_files.rename(unfinished, hadoop.fs.Path(into, "part-00000.csv")):
+            raise OSError(f"could not name the joined file in {into}")
+    source_files.delete(source, True)
+    return path
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: list[str], partition_columns: list[str] | None = None) -> DataFrame:
     """Read an export back with every field as text; an empty field reads as an empty string."""
     names = columns + (partition_columns or [])
