@@ -1,13 +1,12 @@
 """Remove passages that an earlier document has already, by pairwise patience diff.
 
 A passage counts from ``least_chars`` characters on, and may begin and end inside a line. Each word starts
-a run: itself and as many following words as make a passage. The text itself decides which runs are looked
-up: those at the beginnings of lines, and the least hash among the runs that begin within half a passage.
-So a copied block of lines is always looked up, and so is any copy one and a half passages and a word long.
-A document is compared with the first document (by doc_id) that holds one of these runs, so a passage in n
-documents costs n comparisons however common it is. The comparison aligns the runs that both documents have
-once; every other run of the later document is matched with its first place in the earlier one, so neither
-repeats nor another order hide a copy.
+a run of whole words. Runs of two fifths of a passage are looked up: the text itself decides which, by the
+least hash among those that begin within half a passage. So every copied passage holds one of them, if its
+words are of usual length. A document is compared with the first document (by doc_id) that holds one of these
+runs, so a passage in n documents costs n comparisons however common it is. The comparison aligns the longer
+runs that make a passage, and only what is aligned goes. What is left is aligned again with what the earlier
+document has left, until the two share nothing, so neither repeats nor another order hide a copy.
 """
 
 from __future__ import annotations
@@ -55,8 +54,8 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
     return np.where(space, 1, 2 * alone).astype(np.uint8), _mixed(codes + np.uint64(1))
 
 
-def runs_of(text: str, least: int) -> tuple[Runs, Runs]:
-    """The shortest runs of whole words with ``least`` characters: from each word on, and up to each word.
+def runs_of(text: str, least: int, both: bool = True) -> tuple[Runs, ...]:
+    """The shortest runs of whole words with ``least`` characters: from each word on, and if ``both`` up to each word.
 
     Words end at white space; Chinese and Japanese characters are words of their own.
     """
@@ -73,15 +72,18 @@ def runs_of(text: str, least: int) -> tuple[Runs, Runs]:
 
     last = np.searchsorted(ends, starts + least)
     whole = last < len(ends)
+    if not both:
+        return (hashed(starts[whole], ends[last[whole]]),)
     first = np.searchsorted(starts, ends - least, "right") - 1
     return hashed(starts[whole], ends[last[whole]]), hashed(starts[first[first >= 0]], ends[first >= 0])
 
 
-def _looked_up(text: str, runs: Runs, least: int) -> np.ndarray:
-    """Hashes of the runs to look up: at the beginnings of lines, and the least of each half passage."""
+def _looked_up(text: str, least: int) -> tuple[Runs, np.ndarray]:
+    """Runs of two fifths of a passage, and which to look up: the one with the least hash of each half passage."""
+    [runs] = runs_of(text, 2 * least // 5, both=False)
     starts, _, hashes = runs
     if not len(starts):
-        return hashes
+        return runs, np.empty(0, int)
     end = np.searchsorted(starts, starts + least // 2)
     width, size, level = end - np.arange(len(starts)), 1, hashes
     least_hash = np.empty_like(hashes)
@@ -91,10 +93,7 @@ def _looked_up(text: str, runs: Runs, least: int) -> np.ndarray:
         if 2 * size > width.max():
             break
         level, size = np.minimum(level[:-size], level[size:]), 2 * size
-    lines = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == 10)
-    at_line = np.searchsorted(starts, np.r_[0, lines])
-    changes = np.r_[True, least_hash[1:] != least_hash[:-1]]
-    return np.unique(np.r_[least_hash[changes], hashes[at_line[at_line < len(starts)]]])
+    return runs, np.flatnonzero(np.isin(hashes, np.unique(least_hash)))
 
 
 def _anchors(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
@@ -132,12 +131,18 @@ def aligned(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
 
 
 def matched(later: np.ndarray, earlier: np.ndarray) -> dict[int, int]:
-    """For each item of ``later`` that ``earlier`` has, its place there: the aligned one, or else the first."""
+    """For each item of ``later`` that ``earlier`` has, its place there.
+
+    Items are aligned by their first places; what one alignment leaves goes into the next.
+    """
     at, there = np.flatnonzero(np.isin(later, earlier)), np.flatnonzero(np.isin(earlier, later))
-    a, b = later[at].tolist(), earlier[there].tolist()
-    first = dict(zip(reversed(b), reversed(range(len(b)))))
-    places = dict(enumerate(map(first.get, a))) | dict(aligned(a, b))
-    return {int(at[i]): int(there[j]) for i, j in places.items()}
+    items, places = later[at].tolist(), {}
+    first = dict(zip(reversed(earlier[there].tolist()), reversed(there.tolist())))
+    a, b = list(dict.fromkeys(items)), sorted(first, key=first.get)
+    while pairs := aligned(a, b):
+        places |= {a[i]: first[a[i]] for i, _ in pairs}
+        a, b = ([item for item in side if item not in places] for side in (a, b))
+    return {i: places[item] for i, item in zip(at.tolist(), items) if item in places}
 
 
 def _runs_of_parts(parts: Sequence[str], least: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -198,26 +203,41 @@ def _rows(docs: DataFrame, least: int) -> DataFrame:
     return rows.where("doc_id is not null and length(text) >= " + str(least))
 
 
+def _bit_map(hashes: DataFrame) -> np.ndarray:
+    """A Bloom filter of a column of hashes: it holds all of them and may hold others."""
+    [name] = hashes.columns
+    numbers = [F.pmod(F.shiftrightunsigned(name, shift), F.lit(FILTER_BITS)) + 1 for shift in SHIFTS]
+    bits = hashes.select(F.explode(F.array(*numbers)).alias("bit"))
+    parts = bits.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    filled = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for part, bits in parts.collect():
+        filled[part - 1] = np.frombuffer(bits, np.uint8)
+    return filled.ravel()
+
+
+def _held(filled: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the hashes the filter holds."""
+    held = np.ones(len(hashes), bool)
+    for shift in SHIFTS:
+        bit = (hashes >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)
+        held &= (filled[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return held
+
+
 def _repeated(docs: DataFrame, least: int) -> np.ndarray:
-    """A bit map of the looked-up runs that occur more than once; it may hold others too."""
+    """A filter of the looked-up runs that occur more than once."""
 
     def looked_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [np.empty(0, np.uint64)]
             for text in frame["text"]:
-                runs, _ = runs_of(text, least)
-                found.append(_looked_up(text, runs, least))
+                (_, _, hashes), chosen = _looked_up(text, least)
+                found.append(np.unique(hashes[chosen]))
             yield pd.DataFrame({"run": np.concatenate(found).view(np.int64)})
             give_back()
 
     runs = _rows(docs, least).select("text").mapInPandas(looked_up, "run long")
-    numbers = [F.pmod(F.shiftrightunsigned("run", shift), F.lit(FILTER_BITS)) + 1 for shift in SHIFTS]
-    bits = runs.groupBy("run").count().where("count > 1").select(F.explode(F.array(*numbers)).alias("bit"))
-    parts = bits.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    filled = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
-    for part, bits in parts.collect():
-        filled[part - 1] = np.frombuffer(bits, np.uint8)
-    return filled.ravel()
+    return _bit_map(runs.groupBy("run").count().where("count > 1").select("run"))
 
 
 def _shared(docs: DataFrame, least: int) -> DataFrame:
@@ -228,19 +248,14 @@ def _shared(docs: DataFrame, least: int) -> DataFrame:
         for frame in frames:
             rows = []
             for doc_id, mark, text in frame.itertuples(index=False):
-                runs, _ = runs_of(text, least)
-                chosen = np.arange(len(runs[2]))
-                for shift in SHIFTS:
-                    bit = (runs[2][chosen] >> np.uint64(shift)) & np.uint64(FILTER_BITS - 1)
-                    chosen = chosen[(filled[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                (starts, ends, hashes), chosen = _looked_up(text, least)
+                chosen = chosen[_held(filled, hashes[chosen])]
                 if len(chosen):
                     # A passage goes on for less than its least size beyond the runs looked up; parts are cut at words.
-                    starts, ends, _ = runs
                     a = starts[np.searchsorted(starts, starts[chosen] - least)]
                     b = np.r_[ends, len(text)][np.searchsorted(ends, ends[chosen] + least)]
                     spans = joined(list(zip(a.tolist(), b.tolist())))
-                    hashes = np.unique(runs[2][chosen]).view(np.int64)
-                    rows.append((doc_id, mark, hashes, [x for x, _ in spans], [text[x:y] for x, y in spans]))
+                    rows.append((doc_id, mark, np.unique(hashes[chosen]).view(np.int64), [x for x, _ in spans], [text[x:y] for x, y in spans]))
             yield pd.DataFrame(rows, columns=["doc_id", "mark", "runs", "starts", "parts"])
             give_back()
 
@@ -253,13 +268,15 @@ def shared_passages(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFram
 
     ``mark`` is the text's hash, which tells rows with the same doc_id apart.
     """
-    shared = _shared(docs, least_chars).dropDuplicates(["doc_id", "mark"]).checkpoint()
-    doc = F.struct("doc_id", "mark")
-    runs = shared.select(doc.alias("doc"), F.explode("runs").alias("run"))
+    shared, doc = _shared(docs, least_chars).checkpoint(), ["doc_id", "mark"]
+    runs = shared.select(F.struct(*doc).alias("doc"), F.explode("runs").alias("run"))
     first = runs.groupBy("run").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = runs.join(first, "run").where("doc <> first").select("doc", "first").distinct()
-    pairs = pairs.join(shared.select(doc.alias("doc"), "starts", "parts"), "doc")
-    pairs = pairs.join(shared.select(doc.alias("first"), F.col("parts").alias("earlier")), "first")
+    pairs = runs.join(first, "run").where("doc <> first").select("doc.*", F.col("first.doc_id").alias("first_id"), F.col("first.mark").alias("first_mark"))
+    # Repeats of a row go in the shuffle of each join.
+    texts = shared.select(*doc, "starts", "parts")
+    earlier = texts.select(F.col("doc_id").alias("first_id"), F.col("mark").alias("first_mark"), F.col("parts").alias("earlier"))
+    pairs = pairs.distinct().join(texts.dropDuplicates(doc), doc)
+    pairs = pairs.join(earlier.dropDuplicates(["first_id", "first_mark"]), ["first_id", "first_mark"])
 
     @F.pandas_udf("array<struct<start: long, end: long>>")
     @giving_back
@@ -270,7 +287,7 @@ def shared_passages(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFram
             rows.append([{"start": a, "end": b} for a, b in joined(found)])
         return pd.Series(rows, dtype=object)
 
-    dropped = pairs.select("doc.*", F.explode(common("starts", "parts", "earlier")).alias("span"))
+    dropped = pairs.select(*doc, F.explode(common("starts", "parts", "earlier")).alias("span"))
     return dropped.groupBy("doc_id", "mark").agg(F.collect_set("span").alias("dropped"))
 
 
@@ -280,7 +297,12 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFr
     No row is dropped: of a copy an empty text stays. Null texts, rows without a doc_id and repeats
     within a document stay as they are; exact repeats of a row are not earlier documents.
     """
-    dropped = shared_passages(docs, least_chars)
+    dropped = shared_passages(docs, least_chars).checkpoint()
+    filled = _bit_map(dropped.select("mark"))
+
+    @F.pandas_udf("boolean")
+    def may_change(marks: pd.Series) -> pd.Series:
+        return pd.Series(_held(filled, marks.to_numpy(np.int64).view(np.uint64)))
 
     @F.pandas_udf("string")
     @giving_back
@@ -289,7 +311,9 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFr
         return pd.Series([t if s is None else without(t, [(x["start"], x["end"]) for x in s]) for t, s in rows], dtype=object)
 
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"))
-    rows = rows.join(dropped, ["doc_id", "mark"], "left").withColumn("rest", cut("row.text", "dropped"))
+    # Texts that stay whole are not shuffled.
+    whole = rows.where(~may_change("mark")).select("row.*")
+    rows = rows.where(may_change("mark")).join(dropped, ["doc_id", "mark"], "left").withColumn("rest", cut("row.text", "dropped"))
     counted = F.char_length("rest")
     columns = {"text": F.col("rest")} | ({"n_chars": counted.cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return rows.select(*(columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+    return whole.union(rows.select(*(columns.get(c, F.col("row")[c]).alias(c) for c in docs.columns)))
