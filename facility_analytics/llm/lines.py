@@ -1,8 +1,8 @@
 """Remove passages that an earlier document has already, by pairwise patience diff.
 
 A passage counts from ``least_chars`` characters on, and may begin and end inside a line. Each word starts
-a run of whole words. Runs of two fifths of a passage are looked up: the text itself decides which, by the
-least hash among those that begin within half a passage. So every copied passage holds one of them, if its
+a run of whole words. Runs of two thirds of a passage are looked up: the text itself decides which, by the
+least hash among those that begin within a third of a passage. So every copied passage holds one of them, if its
 words are of usual length. A document is compared with the first document (by doc_id) that holds one of these
 runs, so a passage in n documents costs n comparisons however common it is. The comparison aligns the longer
 runs that make a passage, and only what is aligned goes. What is left is aligned again with what the earlier
@@ -79,12 +79,12 @@ def runs_of(text: str, least: int, both: bool = True) -> tuple[Runs, ...]:
 
 
 def _looked_up(text: str, least: int) -> tuple[Runs, np.ndarray]:
-    """Runs of two fifths of a passage, and which to look up: the one with the least hash of each half passage."""
-    [runs] = runs_of(text, 2 * least // 5, both=False)
+    """Runs of two thirds of a passage, and the hashes to look up: the least of each third of a passage."""
+    [runs] = runs_of(text, 2 * least // 3, both=False)
     starts, _, hashes = runs
     if not len(starts):
-        return runs, np.empty(0, int)
-    end = np.searchsorted(starts, starts + least // 2)
+        return runs, hashes
+    end = np.searchsorted(starts, starts + least // 3)
     width, size, level = end - np.arange(len(starts)), 1, hashes
     least_hash = np.empty_like(hashes)
     while True:
@@ -93,7 +93,7 @@ def _looked_up(text: str, least: int) -> tuple[Runs, np.ndarray]:
         if 2 * size > width.max():
             break
         level, size = np.minimum(level[:-size], level[size:]), 2 * size
-    return runs, np.flatnonzero(np.isin(hashes, np.unique(least_hash)))
+    return runs, np.unique(least_hash[np.r_[True, least_hash[1:] != least_hash[:-1]]])
 
 
 def _anchors(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
@@ -230,9 +230,7 @@ def _repeated(docs: DataFrame, least: int) -> np.ndarray:
     def looked_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [np.empty(0, np.uint64)]
-            for text in frame["text"]:
-                (_, _, hashes), chosen = _looked_up(text, least)
-                found.append(np.unique(hashes[chosen]))
+            found += [_looked_up(text, least)[1] for text in frame["text"]]
             yield pd.DataFrame({"run": np.concatenate(found).view(np.int64)})
             give_back()
 
@@ -248,14 +246,15 @@ def _shared(docs: DataFrame, least: int) -> DataFrame:
         for frame in frames:
             rows = []
             for doc_id, mark, text in frame.itertuples(index=False):
-                (starts, ends, hashes), chosen = _looked_up(text, least)
-                chosen = chosen[_held(filled, hashes[chosen])]
-                if len(chosen):
+                (starts, ends, hashes), found = _looked_up(text, least)
+                found = found[_held(filled, found)]
+                if len(found):
+                    chosen = np.flatnonzero(np.isin(hashes, found))
                     # A passage goes on for less than its least size beyond the runs looked up; parts are cut at words.
                     a = starts[np.searchsorted(starts, starts[chosen] - least)]
                     b = np.r_[ends, len(text)][np.searchsorted(ends, ends[chosen] + least)]
                     spans = joined(list(zip(a.tolist(), b.tolist())))
-                    rows.append((doc_id, mark, np.unique(hashes[chosen]).view(np.int64), [x for x, _ in spans], [text[x:y] for x, y in spans]))
+                    rows.append((doc_id, mark, found.view(np.int64), [x for x, _ in spans], [text[x:y] for x, y in spans]))
             yield pd.DataFrame(rows, columns=["doc_id", "mark", "runs", "starts", "parts"])
             give_back()
 
