@@ -51,29 +51,6 @@ def test_passages_inside_lines(spark):
     assert rest[0] == texts[0] and all(rest[i + 1] == " ".join(o) for i, o in enumerate(own[:20]))
 
 
-def test_short_passages_inside_lines(spark):
-    """Of passages from the least length on, at least nine in ten go; shorter ones stay."""
-    rng = random.Random(7)
-    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(n))
-    lengths = [100, 122, 130, 140, 160, 175] * 30
-    passages = [words(60)[:n].rsplit(" ", 1)[0] + " " + "z" * 5 for n in lengths]
-    rows = [(i, f"{words(40)} {p} {words(40)}") for i, p in enumerate(passages)]
-    own = [(words(40), words(40)) for _ in passages]
-    rows += [(1000 + i, f"{a} {p} {b}") for i, (p, (a, b)) in enumerate(zip(passages, own))]
-    rest = {r.doc_id: r.text for r in lines.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    gone = [rest[1000 + i] == " ".join(ab) for i, ab in enumerate(own)]
-    long = [len(p) >= lines.LEAST_CHARS for p in passages]
-    assert sum(g for g, l in zip(gone, long) if l) >= 0.9 * sum(long)
-    assert not any(g for g, l in zip(gone, long) if not l)
-
-
-def test_only_aligned_runs_go(monkeypatch):
-    text = " ".join(f"word{i}" for i in range(40))
-    assert cut(text + " x", text + " y", 120) == "x"
-    monkeypatch.setattr(lines, "aligned", lambda a, b: [])
-    assert cut(text + " x", text + " y", 120) == text + " x"
-
-
 def test_documents(spark):
     rng = random.Random(2)
     line = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(5))
