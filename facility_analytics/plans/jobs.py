@@ -126,8 +126,10 @@ def table_changes_job(spark, data_dir):
     store = TableStore(spark, new_store_root(spark, "table-changes"))
     fac, vis = facility_feed(spark, data_dir), visit_feed(spark, data_dir)
     found = changes.table_changes(replay.hospital_snapshots(fac), replay.measure_snapshots(vis, fac))
-    store.write("table_changes", 1, found, partition_by=["load_id"])
-    return store.read("table_changes", found.schema).select(*changes.CHANGE_COLS)
+    # Written load by load, so no task has to sort its changes by load.
+    for row in fac.select("load_id").union(vis.select("load_id")).distinct().orderBy("load_id").collect():
+        store.put_part("table_changes", row.load_id, found.where(F.col("load_id") == row.load_id))
+    return store.read_parts("table_changes", found.schema)
 
 
 def load_reconciliation_job(spark, data_dir):
