@@ -495,8 +495,10 @@ def nightly_refresh_job(spark, data_dir):
 # Snapshot and exports ---------------------------------------------------------------------------------------
 
 def dashboard_snapshot_job(spark, data_dir, as_of: datetime | None = None):
-    m = measures(spark, data_dir)
-    live = dashboard.dashboard_snapshot(hospitals(spark, data_dir), m, runs(spark, data_dir), as_of or newest_collection(m))
+    # Each figure reads the tables anew, so the columns that they need are saved first.
+    m = measures(spark, data_dir, ["compared_to_national"]).select("collected_at", "compared_to_national").checkpoint()
+    h = hospitals(spark, data_dir, RATING_ATTRS + ["hospital_type"]).checkpoint()
+    live = dashboard.dashboard_snapshot(h, m, runs(spark, data_dir), as_of or newest_collection(m))
     saved = dashboard.save_snapshot(live, f"{new_store_root(spark, 'dashboard')}/snapshot")
     return dashboard.load_snapshot(spark, saved, live.schema)
 

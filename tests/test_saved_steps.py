@@ -25,6 +25,14 @@ def made_up_tables(spark, folder):
     return str(folder)
 
 
+def test_snapshot_reads_saved_tables(spark, tmp_path, monkeypatch):
+    seen, build = [], jobs.dashboard.dashboard_snapshot
+    monkeypatch.setattr(jobs.dashboard, "dashboard_snapshot", lambda h, m, *rest: seen.extend([h, m]) or build(h, m, *rest))
+    row = jobs.dashboard_snapshot_job(spark, made_up_tables(spark, tmp_path)).first()
+    assert [table.inputFiles() for table in seen] == [[], []]
+    assert row.metrics_count == 2 and row.kpi.total_hospitals == 2
+
+
 def test_changes_are_written_load_by_load(spark, tmp_path):
     got = jobs.table_changes_job(spark, made_up_tables(spark, tmp_path))
     assert not any("load_id=" in file for file in got.inputFiles())
