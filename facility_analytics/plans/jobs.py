@@ -236,7 +236,9 @@ def comparison_distribution_job(spark, data_dir):
 
 def state_measure_averages_job(spark, data_dir, as_of: datetime | None = None, days: int = 365):
     """Averages over the last ``days`` before ``as_of``; by default the newest collection time."""
-    joined = measures_joined(spark, data_dir)
+    joined = joins.measures_with_hospital(measures(spark, data_dir, ["score"]), hospitals(spark, data_dir))
+    # Read twice, so it is saved first.
+    joined = joined.select("state", "measure_id", "score", "collected_at").checkpoint()
     as_of = as_of or newest_collection(joined)
     return summaries.state_measure_averages(joined, as_of, days)
 

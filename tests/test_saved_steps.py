@@ -25,6 +25,12 @@ def made_up_tables(spark, folder):
     return str(folder)
 
 
+def test_averages_read_saved_rows(spark, tmp_path):
+    got = jobs.state_measure_averages_job(spark, made_up_tables(spark, tmp_path))
+    assert got.inputFiles() == []
+    assert [(r.state, r.measure_id, float(r.avg_score), r.record_count) for r in got.collect()] == [("AL", "M_1", 3.0, 2)]
+
+
 def test_snapshot_reads_saved_tables(spark, tmp_path, monkeypatch):
     seen, build = [], jobs.dashboard.dashboard_snapshot
     monkeypatch.setattr(jobs.dashboard, "dashboard_snapshot", lambda h, m, *rest: seen.extend([h, m]) or build(h, m, *rest))
