@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,13 @@ def page_records(body: str | None) -> list[dict] | None:
     ]
 
 
+def parsed_bodies(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The records of each body, one page at a time, as parsed pages take many times the room of their bodies."""
+    for bodies in batches:
+        for body in bodies:
+            yield pd.Series([page_records(body)], dtype=object)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Decode page bodies once: adds ``records`` (NULL for an unreadable body) to the newest copy of each page.
 
@@ -65,8 +73,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
     @F.pandas_udf(schemas.PAGE_RECORDS)
-    def records(bodies: pd.Series) -> pd.Series:
-        return pd.Series([page_records(b) for b in bodies], dtype=object)
+    def records(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from parsed_bodies(batches)
 
     # Declared nondeterministic so that a filter on the result does not parse every body again.
     body = F.when(F.col("http_status") == 200, F.col("body"))

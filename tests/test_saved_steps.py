@@ -25,6 +25,13 @@ def made_up_tables(spark, folder):
     return str(folder)
 
 
+def test_pages_are_parsed_one_at_a_time():
+    body = '{"results": [{"state": "AL"}]}'
+    parsed = list(feeds.parsed_bodies(iter([pd.Series([body, None, body])])))
+    assert [len(p) for p in parsed] == [1, 1, 1]
+    assert parsed[0][0][0]["state"] == "AL" and parsed[1][0] is None
+
+
 def test_averages_read_saved_rows(spark, tmp_path):
     got = jobs.state_measure_averages_job(spark, made_up_tables(spark, tmp_path))
     assert got.inputFiles() == []
