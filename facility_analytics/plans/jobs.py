@@ -122,7 +122,7 @@ def state_trend_job(spark, data_dir):
 
 
 def table_changes_job(spark, data_dir):
-    """Every load's changes are a folder of the stored table, so applying a load again adds nothing."""
+    """Every load's changes are a part of the stored table, so applying a load again adds nothing."""
     store = TableStore(spark, new_store_root(spark, "table-changes"))
     fac, vis = facility_feed(spark, data_dir), visit_feed(spark, data_dir)
     found = changes.table_changes(replay.hospital_snapshots(fac), replay.measure_snapshots(vis, fac))
@@ -481,7 +481,8 @@ def load_landed_pages_job(spark, data_dir):
     runner.measure_table.replace(last, measures, last_id=measures.count())
     pages = read_raw(spark, data_dir, "feed_pages")
     store.append("unreadable_pages", feeds.unreadable_pages(pages))
-    page_h, page_v = feeds.pages_as_feeds(pages)
+    # The load reads its rows several times, so the pages are parsed and saved first.
+    page_h, page_v = (rows.checkpoint() for rows in feeds.pages_as_feeds(pages))
     runner.run_all(page_h, page_v)
     return runner.measures()
 
