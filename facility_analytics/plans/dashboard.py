@@ -125,8 +125,8 @@ def export_measures_csv(spark: SparkSession, joined: DataFrame, path: str, singl
     """Every joined measure row in export order as CSV; returns it read back."""
     if single_file:
         sinks.write_joined_csv(lookups.export_rows(joined), path)
-    else:
-        sinks.write_csv(lookups.export_rows(joined), path, single_file=False)
+        return sinks.read_joined_csv(spark, path, lookups.EXPORT_COLS)
+    sinks.write_csv(lookups.export_rows(joined), path, single_file=False)
     return sinks.read_csv_text(spark, path, lookups.EXPORT_COLS)
 
 
@@ -143,8 +143,7 @@ def export_measures_by_state(spark: SparkSession, joined: DataFrame, path: str)
     """
     rows = joined.select(*lookups.EXPORT_COLS, F.col("state").alias("file_state"))
     sinks.write_joined_csv(rows.orderBy("file_state", *lookups.export_order()), path, "file_state")
-    back = sinks.read_csv_text(spark, path, lookups.EXPORT_COLS, ["file_state"])
-    return back.select(F.coalesce("file_state", F.lit("")).alias("file_state"), *lookups.EXPORT_COLS)
+    return sinks.read_joined_csv(spark, path, lookups.EXPORT_COLS, "file_state").select("file_state", *lookups.EXPORT_COLS)
 
 
 def export_states_csv(spark: SparkSession, hospitals: DataFrame, path: str) -> DataFrame:

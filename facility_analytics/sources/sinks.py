@@ -119,6 +119,40 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str], partition_
     return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in names])
 
 
+def read_joined_csv(spark: SparkSession, path: str, columns: list[str], folder_column: str | None = None) -> DataFrame:
+    """Read joined files back as :func:`read_csv_text` does, in their order, with many tasks sharing each file.
+
+    A field may hold line breaks, so a line is a record only if it begins and ends outside of quotes. That follows
+    from the number of lines before it that have an odd number of quotes; the lines of a broken record are put together.
+    """
+    folder = [folder_column] if folder_column else []
+    raw = spark.read.schema(StructType([StructField(c, StringType()) for c in ["value", *folder]])).text(path, lineSep="\n")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = raw.select(
+        "value", *folder, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_at"), (quotes % 2).alias("_odd"),
+    )
+    earlier = (Window.unboundedPreceding, -1)
+    # One row per block of a file that a task reads.
+    blocks = lines.groupBy("_file", "_block").agg(F.sum("_odd").alias("_n"))
+    in_file = Window.partitionBy("_file").orderBy("_block").rowsBetween(*earlier)
+    blocks = blocks.select("_file", "_block", F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_carried"))
+    in_block = Window.partitionBy("_file", "_block").orderBy("_at")
+    lines = lines.join(F.broadcast(blocks), ["_file", "_block"]).withColumns({
+        "_before": F.col("_carried") + F.coalesce(F.sum("_odd").over(in_block.rowsBetween(*earlier)), F.lit(0)),
+        "_line": F.row_number().over(in_block),
+    }).where("_block > 0 OR _line > 1")  # without the header
+    broken = (F.col("_before") % 2 == 1) | (F.col("_odd") == 1)
+    place = ["_file", "_block", "_at"]
+    joined = lines.where(broken).groupBy("_file", *folder, F.floor(F.col("_before") / 2)).agg(
+        F.array_sort(F.collect_list(F.struct("_block", "_at", "value"))).alias("_l")
+    ).select("_file", F.col("_l")[0]["_block"].alias("_block"), F.col("_l")[0]["_at"].alias("_at"), F.array_join("_l.value", "\n").alias("value"), *folder)
+    records = lines.where(~broken & (F.col("value") != "")).select(*place, "value", *folder).unionByName(joined)
+    parsed = F.from_csv("value", ", ".join(f"`{c}` string" for c in columns), CSV_READ_OPTIONS | {"header": "false", "lineSep": "\n"})
+    rows = records.orderBy(*place).select(parsed.alias("_r"), *folder)
+    return rows.select(*[F.coalesce(F.col(f"_r.{c}"), F.lit("")).alias(c) for c in columns], *[F.coalesce(c, F.lit("")).alias(c) for c in folder])
+
+
 def read_csv_parts(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read ordered part files back as text, with each row's file number and position in the whole export."""
     schema = StructType([StructField(c, StringType()) for c in columns])

@@ -8,6 +8,8 @@ from table_checks import rows_of_spark, sf_dir
 from facility_analytics import schemas
 from facility_analytics.operators import answers
 from facility_analytics.plans import jobs
+from facility_analytics.sources import sinks
+from facility_analytics.sources.store import new_store_root
 
 
 def test_answers_in_order_of_precedence(spark):
@@ -55,3 +57,25 @@ def test_throughput_counts_what_the_loads_accept(spark):
     assert rows["hospitals"].rows_loaded == sum(r.hospitals_loaded for r in counts)
     assert rows["measures"].rows_loaded == sum(r.metrics_loaded for r in counts)
     assert all(r.duration_sec > 0 and r.rows_per_sec * r.duration_sec > r.rows_loaded * 0.999 for r in rows.values())
+
+
+def test_many_tasks_read_a_joined_file_with_line_breaks(spark):
+    # Made-up fields with quotes, commas and line breaks, some longer than what one task reads.
+    fields = ["plain", 'say "hi"', "a,b", "two\nlines", '"\n"\n,"', "x\r\ny", "x\ry", None, "\n".join('"' * (i % 3) for i in range(900))]
+    rows = [(f"{i:04d}", fields[i % len(fields)], fields[i // 7 % len(fields)], "AK" if i < 300 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "id string, a string, b string, state string")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for folder, order in ((None, ["id"]), ("state", ["state", "id"])):
+        path = new_store_root(spark, "joined")
+        sinks.write_joined_csv(df.orderBy(*order), path, folder)
+        columns = ["id", "a", "b"] + ([] if folder else ["state"])
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+        try:
+            back = sinks.read_joined_csv(spark, path, columns, folder)
+            got = [tuple(r) for r in back.collect()]
+            reading = spark.read.text(path).rdd.getNumPartitions()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert reading > 10
+        want = [tuple(v or "" for v in r) for r in rows]
+        assert (sorted(got) if folder else got) == want
