@@ -58,11 +58,20 @@ def strip(c: Column | str) -> Column:
     return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
+def stripped_value(c: Column | str, max_len: int | None = None) -> Column:
+    """Stripped text with the null markers as NULL, cut to ``max_len`` characters."""
+    s = F.when(~_col(c).isin(*NULL_MARKERS), _col(c))
+    return F.substring(s, 1, max_len) if max_len else s
+
+
 def clean_text(c: Column | str, max_len: int | None = None) -> Column:
     """Strip, turn the null markers into NULL, then cut to ``max_len`` characters."""
-    s = strip(c)
-    s = F.when(~s.isin(*NULL_MARKERS), s)
-    return F.substring(s, 1, max_len) if max_len else s
+    return stripped_value(strip(c), max_len)
+
+
+def has_value(c: Column | str) -> Column:
+    """Whether cleaned text is not NULL (itself NULL for NULL)."""
+    return ~strip(c).isin(*NULL_MARKERS)
 
 
 def fallback(primary: Column | str, secondary: Column | str) -> Column:
@@ -84,7 +93,7 @@ def finite_double(text: Column) -> Column:
 
 def truncated_int(text: Column) -> Column:
     """A finite number truncated toward zero, NULL outside the int range."""
-    return finite_double(text).try_cast("int")
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double").try_cast("int"))
 
 
 def rounded_decimal(text: Column, precision: int, scale: int) -> Column:
@@ -112,7 +121,7 @@ def comparison_class(text: Column, keywords=COMPARISON_KEYWORDS) -> Column:
     for label, words in keywords:
         cond = None
         for w in words:
-            hit = F.instr(low, w) > 0
+            hit = low.contains(w)
             cond = hit if cond is None else cond | hit
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return out

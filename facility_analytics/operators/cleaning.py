@@ -87,17 +87,22 @@ def measure_rows(raw: DataFrame, count_range: tuple[int, int] | None = None, kee
     """
     keep = _passthrough(raw, keep_fetched_at)
     rid = ["raw_facility_id"] if keep_raw_id else []
-    text = raw.select(
-        *keep, *_raw_id(keep_raw_id),
-        R.clean_text("facility_id", 10).alias("facility_id"),
-        R.clean_text("measure_id", 50).alias("measure_id"),
-        R.clean_text("measure_name", 300).alias("measure_name"),
-        R.clean_text("score").alias("_t_score"),
-        R.clean_text("number_of_patients").alias("_t_patients"),
-        R.clean_text(R.fallback("number_returned", "number_of_patients_returned")).alias("_t_returned"),
-        R.clean_text("compared_to_national").alias("_t_cmp"),
-        R.clean_text("start_date").alias("_t_start"),
-        R.clean_text("end_date").alias("_t_end"),
+    names = ["facility_id", "measure_id", "measure_name", "score", "number_of_patients", "compared_to_national", "start_date", "end_date"]
+    stripped = raw.select(
+        *keep, *_raw_id(keep_raw_id), *(R.strip(c).alias(c) for c in names),
+        R.strip(R.fallback("number_returned", "number_of_patients_returned")).alias("number_returned"),
+    )
+    text = stripped.select(
+        *keep, *rid,
+        R.stripped_value("facility_id", 10).alias("facility_id"),
+        R.stripped_value("measure_id", 50).alias("measure_id"),
+        R.stripped_value("measure_name", 300).alias("measure_name"),
+        R.stripped_value("score").alias("_t_score"),
+        R.stripped_value("number_of_patients").alias("_t_patients"),
+        R.stripped_value("number_returned").alias("_t_returned"),
+        R.stripped_value("compared_to_national").alias("_t_cmp"),
+        R.stripped_value("start_date").alias("_t_start"),
+        R.stripped_value("end_date").alias("_t_end"),
     )
     parsed = text.select(
         *keep, *rid, "facility_id", "measure_id", "measure_name",
@@ -117,21 +122,22 @@ def measure_rows(raw: DataFrame, count_range: tuple[int, int] | None = None, kee
 
         def count(c):
             return F.when(c.between(low, high), c)
+    # Always true, but not for Spark to foresee: else a filter on the result would repeat the rules on the raw text.
+    computed = F.monotonically_increasing_id() >= 0
     return parsed.select(
         *keep, *rid, "facility_id", "measure_id", "measure_name", "score",
         count(F.col("_patients")).alias("number_of_patients"),
         count(F.col("_returned")).alias("number_returned"),
         "compared_to_national", "period_start", "period_end",
-        (F.col("_d_score").isNotNull() & F.col("score").isNull()).alias("score_out_of_range"),
+        (F.col("_d_score").isNotNull() & F.col("score").isNull() & computed).alias("score_out_of_range"),
     )
 
 
 def clean_measures(raw: DataFrame, count_range: tuple[int, int] | None = None,
                    keep_fetched_at: bool = False, flag_score_range: bool = False) -> DataFrame:
     """Typed measure rows; records without a cleaned facility id or measure id are dropped."""
-    rows = measure_rows(raw, count_range, keep_fetched_at).where(
-        F.col("facility_id").isNotNull() & F.col("measure_id").isNotNull()
-    )
+    # Judged on the raw ids, as Spark would repeat all the rules for a filter on cleaned ones.
+    rows = measure_rows(raw.where(R.has_value("facility_id") & R.has_value("measure_id")), count_range, keep_fetched_at)
     return rows if flag_score_range else rows.drop("score_out_of_range")
 
 

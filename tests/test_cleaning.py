@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from facility_analytics.operators import cleaning
+from facility_analytics.plans import replay
 from helpers import facility_rows, visit_rows
 
 
@@ -161,3 +162,16 @@ def test_check_constraints_reports_each_broken_rule(spark):
     m = spark.createDataFrame([("1", "M"), ("9", "M"), (None, "M")], "facility_id string, measure_id string")
     fk = {r["facility_id"]: r["broken"] for r in constraints.check_constraints(m, [], references=(h, ["facility_id"])).collect()}
     assert fk == {"9": ["foreign_key"]}
+
+
+def test_java_compiles_the_measure_rules(spark):
+    """Java only interprets methods over 8,000 bytes, which takes about twice as long."""
+    rows = replay.measure_state(visit_rows(spark, [{"_seq": 1}])).where("facility_id IS NOT NULL")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        stages = rows._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert 1000 < max(sizes) < 7500
